@@ -1,0 +1,8 @@
+-- After-sales activity groups: clean visits joined to the owner's name and every address row,
+-- counted per service year, vin, name and address parts.
+SELECT strftime(a.service_date, '%Y') AS periode, a.vin, c.name AS customer_name,
+       ad.address, ad.city, ad.province, count(a.service_ticket) AS n
+FROM ({{clean_after_sales}}) a
+LEFT JOIN ({{clean_customers}}) c ON a.customer_id = c.id
+LEFT JOIN ({{clean_addresses}}) ad ON a.customer_id = ad.customer_id
+GROUP BY 1, 2, 3, 4, 5, 6

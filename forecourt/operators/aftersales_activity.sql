@@ -1,0 +1,6 @@
+-- dm_aftersales_activity: visits per year, vehicle, customer name and address, with priority.
+SELECT periode, vin, customer_name, concat_ws(', ', address, city, province) AS address,
+       CAST(n AS INTEGER) AS count_service,
+       CASE WHEN n > 10 THEN 'HIGH' WHEN n >= 5 THEN 'MED' ELSE 'LOW' END AS priority,
+       TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM ({{activity_groups}})

@@ -1,0 +1,8 @@
+-- The activity mart with 'No address on file' for groups whose address parts join to nothing.
+SELECT periode, vin, customer_name,
+       CASE WHEN concat_ws(', ', address, city, province) = '' THEN 'No address on file'
+            ELSE concat_ws(', ', address, city, province) END AS address,
+       CAST(n AS INTEGER) AS count_service,
+       CASE WHEN n > 10 THEN 'HIGH' WHEN n >= 5 THEN 'MED' ELSE 'LOW' END AS priority,
+       TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM ({{activity_groups}})

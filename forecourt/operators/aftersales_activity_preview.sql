@@ -1,0 +1,8 @@
+-- The first ten activity rows in report order, numbered.
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY periode ASC NULLS FIRST, priority DESC NULLS LAST,
+                count_service DESC NULLS LAST, vin ASC NULLS FIRST, customer_name ASC NULLS FIRST,
+                address ASC NULLS FIRST) AS INTEGER) AS position,
+           periode, vin, customer_name, address, count_service, priority
+    FROM ({{aftersales_activity}}))
+WHERE position <= 10

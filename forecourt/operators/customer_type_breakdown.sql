@@ -1,0 +1,2 @@
+-- Customers per customer type under the SQL rules.
+SELECT customer_type, CAST(count(*) AS BIGINT) AS customers FROM ({{clean_customers}}) GROUP BY customer_type

@@ -1,0 +1,14 @@
+-- Violations of each declared mart constraint.
+WITH s AS ({{sales_summary}}), a AS ({{aftersales_activity}})
+SELECT 'dm_sales_summary' AS table_name, 'periode_null' AS rule, CAST(count(*) FILTER (WHERE periode IS NULL) AS BIGINT) AS violations FROM s
+UNION ALL SELECT 'dm_sales_summary', 'class_null', CAST(count(*) FILTER (WHERE class IS NULL) AS BIGINT) FROM s
+UNION ALL SELECT 'dm_sales_summary', 'model_null', CAST(count(*) FILTER (WHERE model IS NULL) AS BIGINT) FROM s
+UNION ALL SELECT 'dm_sales_summary', 'total_null', CAST(count(*) FILTER (WHERE total IS NULL) AS BIGINT) FROM s
+UNION ALL SELECT 'dm_sales_summary', 'model_too_long', CAST(count(*) FILTER (WHERE length(model) > 50) AS BIGINT) FROM s
+UNION ALL SELECT 'dm_aftersales_activity', 'periode_null', CAST(count(*) FILTER (WHERE periode IS NULL) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'vin_null', CAST(count(*) FILTER (WHERE vin IS NULL) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'vin_too_long', CAST(count(*) FILTER (WHERE length(vin) > 20) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'customer_name_too_long', CAST(count(*) FILTER (WHERE length(customer_name) > 100) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'address_too_long', CAST(count(*) FILTER (WHERE length(address) > 500) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'count_service_null', CAST(count(*) FILTER (WHERE count_service IS NULL) AS BIGINT) FROM a
+UNION ALL SELECT 'dm_aftersales_activity', 'priority_null', CAST(count(*) FILTER (WHERE priority IS NULL) AS BIGINT) FROM a

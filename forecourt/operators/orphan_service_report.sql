@@ -1,0 +1,2 @@
+-- Service visits whose vin matches no sale.
+SELECT service_ticket, vin, customer_id, model FROM ({{clean_after_sales}}) WHERE is_orphan_vin = 1

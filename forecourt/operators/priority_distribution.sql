@@ -1,0 +1,6 @@
+-- Year-vehicle service groups per priority band, before the address join.
+SELECT CASE WHEN n > 10 THEN 'HIGH' WHEN n >= 5 THEN 'MED' ELSE 'LOW' END AS priority,
+       CAST(count(*) AS BIGINT) AS groups, CAST(sum(n) AS BIGINT) AS visits
+FROM (SELECT strftime(service_date, '%Y') AS periode, vin, count(service_ticket) AS n
+      FROM ({{clean_after_sales}}) GROUP BY 1, 2)
+GROUP BY 1

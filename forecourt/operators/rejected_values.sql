@@ -1,0 +1,11 @@
+-- Raw values the SQL cleaning rules turn into null, with the reason.
+SELECT 'customers_raw' AS table_name, CAST(r.id AS VARCHAR) AS record_id, 'dob' AS column_name, r.dob AS raw_value,
+       CASE WHEN r.dob = '1900-01-01' THEN 'sentinel' ELSE 'bad_date' END AS reason
+FROM customers_raw r JOIN ({{clean_customers}}) c USING (id)
+WHERE r.dob IS NOT NULL AND regexp_replace(r.dob, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]', '', 'g') <> '' AND c.dob IS NULL
+UNION ALL
+SELECT 'sales_raw', s.vin, 'price', s.price, 'bad_price'
+FROM sales_raw s
+WHERE s.price IS NOT NULL AND regexp_replace(s.price, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]', '', 'g') <> ''
+  AND NOT (regexp_matches(replace(s.price, '.', ''), '^ *-?[0-9]+ *$')
+           AND TRY_CAST(trim(replace(s.price, '.', '')) AS BIGINT) IS NOT NULL)

@@ -1,0 +1,7 @@
+-- Rows of the four clean tables and two marts as a refresh builds them from the raw tables.
+SELECT 'customers_clean' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({{clean_customers}})
+UNION ALL SELECT 'sales_clean', CAST(count(*) AS BIGINT) FROM ({{clean_sales}})
+UNION ALL SELECT 'after_sales_clean', CAST(count(*) AS BIGINT) FROM ({{clean_after_sales}})
+UNION ALL SELECT 'customer_addresses_clean', CAST(count(*) AS BIGINT) FROM ({{clean_addresses}})
+UNION ALL SELECT 'dm_sales_summary', CAST(count(*) AS BIGINT) FROM ({{sales_summary}})
+UNION ALL SELECT 'dm_aftersales_activity', CAST(count(*) AS BIGINT) FROM ({{aftersales_activity}})

@@ -1,0 +1,2 @@
+-- The incrementally kept activity mart ends equal to the batch mart, without the run clock.
+SELECT periode, vin, customer_name, address, count_service, priority FROM ({{aftersales_activity}})

@@ -1,0 +1,2 @@
+-- The streamed orphan flags end equal to the batch after_sales_clean.
+SELECT * FROM ({{clean_after_sales}})
