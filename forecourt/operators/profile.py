@@ -5,14 +5,24 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01, recount_below: int = 10_000) -> DataFrame:
+def _sketchable(c: Column, dtype: T.DataType) -> Column:
+    """Sketches take integers, text or bytes; other values are sketched by their text form."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def column_profile(df: DataFrame, table_name: str, lg_k: int = 14, recount_below: int = 10_000) -> DataFrame:
     """One row per column: ``table_name, column_name, rows, nulls, approx_distinct``.
 
     All columns are profiled in one scan: counts are exact, the distinct count is a
-    HyperLogLog estimate with relative standard deviation ``rsd``. Columns whose estimate
+    HyperLogLog sketch estimate with ``2**lg_k`` buckets (relative standard error about
+    ``1.04 / 2**(lg_k / 2)``, 0.8% at the default). Columns whose estimate
     is below ``recount_below`` are recounted exactly in a second, map-side-aggregated pass
     over just those columns, so small counts (where a sketch is least reliable) are exact.
     """
@@ -20,7 +30,8 @@ def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01, recount_be
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"__d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(F.col(c), df.schema[c].dataType), lg_k))
+                    .alias(f"__d{i}"))
     stats = df.agg(*aggs)
     long = stats.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
@@ -43,7 +54,7 @@ def column_profile(df: DataFrame, table_name: str, rsd: float = 0.01, recount_be
             .orderBy("pos").drop("pos"))
 
 
-def raw_column_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def raw_column_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """Profiles of several tables, stacked in the given order."""
-    parts = [column_profile(df, name, rsd).withColumn("__t", F.lit(i)) for i, (name, df) in enumerate(tables.items())]
+    parts = [column_profile(df, name, lg_k).withColumn("__t", F.lit(i)) for i, (name, df) in enumerate(tables.items())]
     return reduce(DataFrame.unionByName, parts).orderBy("__t").drop("__t")

@@ -159,17 +159,17 @@ def malformed_vins(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_vehicles_serviced_per_year(after_sales_raw: DataFrame, rsd: float = 0.005,
+def approx_vehicles_serviced_per_year(after_sales_raw: DataFrame, lg_k: int = 16,
                                       exact_below: int = 100) -> DataFrame:
     """Visits per service year (exact) and an estimate of distinct vehicles per year.
 
-    The estimate is a HyperLogLog sketch with relative standard deviation ``rsd``. Years
-    whose estimate is small are recounted exactly, so a count below ``exact_below`` is
-    always exact; the recount only touches those small years.
+    The estimate is a HyperLogLog sketch with ``2**lg_k`` buckets (relative standard error
+    about 0.4% at the default). Years whose estimate is small are recounted exactly, so a
+    count below ``exact_below`` is always exact; the recount only touches those small years.
     """
     years = after_sales_raw.select(period("service_date", "year").alias("periode"), "vin")
     est = years.groupBy("periode").agg(F.count(F.lit(1)).alias("visits"),
-                                       F.approx_count_distinct("vin", rsd).alias("approx"))
+                                       F.hll_sketch_estimate(F.hll_sketch_agg("vin", lg_k)).alias("approx"))
     small = est.where(F.col("approx") < 2 * exact_below).select(F.col("periode").alias("__p"))
     exact = (years.join(small, years["periode"].eqNullSafe(small["__p"]), "left_semi")
              .where(F.col("vin").isNotNull()).distinct()
