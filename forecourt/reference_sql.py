@@ -30,13 +30,28 @@ def render(name: str, params: dict[str, str] | None = None, _files_cache: dict[s
         key, args = m.group(1), m.group(2)
         if key in params and args is None:
             return params[key]
+        if key not in files:
+            raise KeyError(key)
         sub = dict(kv.split("=", 1) for kv in args.split(",")) if args else {}
         return "\n" + render(key, sub, files, _stack + (name,)) + "\n"
 
     return _PLACEHOLDER.sub(expand, files[name])
 
 
+def sql_names() -> list[str]:
+    """Names of all reference SQL files."""
+    return sorted(_files())
+
+
 def reference_sql(names=None) -> dict[str, str]:
-    """Rendered SQL by name (all files, or only ``names``)."""
+    """Rendered SQL by name (only ``names`` when given); helpers that need parameters are skipped."""
     files = _files()
-    return {n: render(n, None, files) for n in (names if names is not None else files) if n in files}
+    out = {}
+    for n in (names if names is not None else files):
+        if n not in files:
+            continue
+        try:
+            out[n] = render(n, None, files)
+        except KeyError:
+            continue
+    return out
