@@ -331,3 +331,8 @@ def refresh_python_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.scratch(spark)
     return run(wh, _raw(spark, source_dir, "customers_raw"), _raw(spark, source_dir, "sales_raw"),
                _raw(spark, source_dir, "after_sales_raw"), _raw(spark, source_dir, "customer_addresses_raw"))
+
+
+def late_entry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and visits entered more than 30 days after their business day, per month."""
+    return reports.late_entry_report(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))

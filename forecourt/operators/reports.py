@@ -177,3 +177,21 @@ def approx_vehicles_serviced_per_year(after_sales_raw: DataFrame, lg_k: int = 16
     return (est.join(exact, est["periode"].eqNullSafe(exact["__q"]), "left")
             .select("periode", "visits",
                     F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("vehicles")))
+
+
+def late_entry_report(sales_raw: DataFrame, after_sales_raw: DataFrame, days: int = 30) -> DataFrame:
+    """Rows entered more than ``days`` days after their business day, per table and month.
+
+    ``table_name, periode, rows, late_rows, max_delay_days``: for sales the business day is
+    the invoice day, for visits the service day; rows without either are left out. Late
+    entries are what the incremental marts must absorb after a month was first reported.
+    """
+    def per_month(df, name, day_col):
+        delay = F.datediff(F.to_date("created_at"), F.col(day_col))
+        return (df.where(F.col(day_col).isNotNull() & F.col("created_at").isNotNull())
+                .groupBy(period(day_col, "month").alias("periode"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(delay > days).alias("late_rows"),
+                     F.max(delay).alias("max_delay_days"))
+                .select(F.lit(name).alias("table_name"), "periode", "rows", "late_rows", "max_delay_days"))
+    return per_month(sales_raw, "sales_raw", "invoice_date").unionByName(
+        per_month(after_sales_raw, "after_sales_raw", "service_date"))
