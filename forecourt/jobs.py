@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions import title_case
 from forecourt.operators import clean, constraints, history, marts, profile, reports
+from forecourt.plans import refresh
+from forecourt.plans.ingest import TARGET, ingest_addresses
 from forecourt.plans.raw import read_raw
+from forecourt.plans.refresh import count_tables, store_mart
+from forecourt.sources.landing import base_name, header_check
 from forecourt.sources.tables import Warehouse
 
 # Run clock used for load times and mart stamps by these jobs.
@@ -107,7 +111,6 @@ def _activity(spark, source_dir, fallback=None):
 
 def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """dm_sales_summary, stored after its constraints pass and returned in report order."""
-    from forecourt.plans.refresh import store_mart
     wh = Warehouse.scratch(spark)
     stored = store_mart(wh, "dm_sales_summary", _sales_summary(spark, source_dir), constraints.sales_summary_rules())
     return stored.orderBy(*marts.SALES_SUMMARY_ORDER)
@@ -115,7 +118,6 @@ def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aftersales_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """dm_aftersales_activity, stored after its constraints pass and returned in report order."""
-    from forecourt.plans.refresh import store_mart
     wh = Warehouse.scratch(spark)
     stored = store_mart(wh, "dm_aftersales_activity", _activity(spark, source_dir),
                         constraints.aftersales_activity_rules())
@@ -145,7 +147,6 @@ def raw_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the four clean tables and two marts as a refresh would build them."""
-    from forecourt.plans.refresh import count_tables
     after = clean.clean_after_sales(_raw(spark, source_dir, "after_sales_raw"), _raw(spark, source_dir, "sales_raw"))
     customers = clean.clean_customers(_raw(spark, source_dir, "customers_raw"))
     addresses = clean.clean_addresses(_raw(spark, source_dir, "customer_addresses_raw"))
@@ -266,7 +267,6 @@ def latest_address_per_record(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _seeded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A fresh warehouse whose customer_addresses_raw starts as the source folder's table."""
-    from forecourt.plans.ingest import TARGET
     wh = Warehouse.scratch(spark)
     wh.replace(TARGET, _raw(spark, source_dir, "customer_addresses_raw"))
     return wh
@@ -274,7 +274,6 @@ def _seeded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def latest_export_day(files: DataFrame) -> dt.date | None:
     """The most recent day with a non-empty daily export named ``customer_address_<yyyyMMdd>.csv``."""
-    from forecourt.sources.landing import base_name
     day = F.try_to_date(F.regexp_extract(base_name("file_path"), r"^customer_address_([0-9]{8})\.csv\z", 1),
                         "yyyyMMdd")
     has_rows = F.col("body").rlike(r"[\r\n]+[^\r\n]")
@@ -283,14 +282,12 @@ def latest_export_day(files: DataFrame) -> dt.date | None:
 
 def ingest_address_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows a backfill of every landed daily export appends to customer_addresses_raw."""
-    from forecourt.plans.ingest import ingest_addresses
     wh = _seeded_warehouse(spark, source_dir)
     return ingest_addresses(wh, _raw(spark, source_dir, "address_files"), now=RUN_CLOCK).appended
 
 
 def ingest_address_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows appended by landing the most recent export day from every branch folder."""
-    from forecourt.plans.ingest import ingest_addresses
     files = _raw(spark, source_dir, "address_files")
     wh = _seeded_warehouse(spark, source_dir)
     return ingest_addresses(wh, files, now=RUN_CLOCK, day=latest_export_day(files)).appended
@@ -298,19 +295,16 @@ def ingest_address_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_address_plain_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every parsed row of every accepted export, appended without the skip rule."""
-    from forecourt.plans.ingest import ingest_addresses
     wh = _seeded_warehouse(spark, source_dir)
     return ingest_addresses(wh, _raw(spark, source_dir, "address_files"), now=RUN_CLOCK, skip_loaded=False).appended
 
 
 def address_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    from forecourt.sources.landing import header_check
     return header_check(_raw(spark, source_dir, "address_files"))
 
 
 def ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, inserted and skipped per accepted file by a backfill against the given table."""
-    from forecourt.plans.ingest import ingest_addresses
     wh = _seeded_warehouse(spark, source_dir)
     return ingest_addresses(wh, _raw(spark, source_dir, "address_files"), now=RUN_CLOCK, write=False).report
 
@@ -319,17 +313,15 @@ def ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land new exports, rebuild the clean tables and both marts; stored row counts."""
-    from forecourt.plans.refresh import refresh_warehouse as run
     wh = _seeded_warehouse(spark, source_dir)
-    return run(wh, _raw(spark, source_dir, "address_files"), _raw(spark, source_dir, "customers_raw"),
+    return refresh.refresh_warehouse(wh, _raw(spark, source_dir, "address_files"), _raw(spark, source_dir, "customers_raw"),
                _raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"), now=RUN_CLOCK)
 
 
 def refresh_python_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the four clean tables under the alternative script rules; stored row counts."""
-    from forecourt.plans.refresh import refresh_python_clean as run
     wh = Warehouse.scratch(spark)
-    return run(wh, _raw(spark, source_dir, "customers_raw"), _raw(spark, source_dir, "sales_raw"),
+    return refresh.refresh_python_clean(wh, _raw(spark, source_dir, "customers_raw"), _raw(spark, source_dir, "sales_raw"),
                _raw(spark, source_dir, "after_sales_raw"), _raw(spark, source_dir, "customer_addresses_raw"))
 
 

@@ -90,8 +90,7 @@ def rejected_values(customers_raw: DataFrame, sales_raw: DataFrame) -> DataFrame
     (``bad_price``). Blank values are not reported.
     """
     dob = customers_raw.where(
-        F.col("dob").isNotNull() & (F.trim(F.col("dob")) != "")
-        & (F.regexp_replace("dob", r"(?U)\s", "") != "")
+        F.col("dob").isNotNull() & (F.regexp_replace("dob", r"(?U)\s", "") != "")
         & parse_date(null_sentinels("dob", rules.DOB_SENTINELS)).isNull()
     ).select(
         F.lit("customers_raw").alias("table_name"), F.col("id").cast("string").alias("record_id"),
@@ -112,22 +111,29 @@ def rejected_values(customers_raw: DataFrame, sales_raw: DataFrame) -> DataFrame
 class RejectedValuesError(ValueError):
     """Raised by strict cleaning when some raw values would silently become null."""
 
-    def __init__(self, rows):
-        self.rows = rows
+    def __init__(self, total: int, rows, stored_at: str | None = None):
+        self.total, self.rows, self.stored_at = total, rows, stored_at
         lines = [f"{r.table_name}.{r.column_name} record {r.record_id!r}: {r.raw_value!r} ({r.reason})" for r in rows]
-        super().__init__(f"{len(rows)} value(s) would be nulled by cleaning:\n" + "\n".join(lines))
+        more = "" if len(rows) == total else f"\n... and {total - len(rows)} more"
+        where = f"\nall of them are stored at {stored_at}" if stored_at else ""
+        super().__init__(f"{total} value(s) would be nulled by cleaning:\n" + "\n".join(lines) + more + where)
 
 
-def clean_strict(customers_raw: DataFrame, sales_raw: DataFrame, max_listed: int | None = None):
+def clean_strict(customers_raw: DataFrame, sales_raw: DataFrame, max_listed: int = 1000,
+                 reject_path: str | None = None):
     """Clean customers and sales with the SQL rules, but fail on any value they would null.
 
-    Returns ``(customers_clean, sales_clean)`` when every value reads; otherwise raises
-    :class:`RejectedValuesError` listing every rejected value (all of them unless
-    ``max_listed`` limits the message).
+    Returns ``(customers_clean, sales_clean)`` when every value reads. Otherwise raises
+    :class:`RejectedValuesError`: the message lists up to ``max_listed`` rejected values
+    (only those travel to the driver), and with ``reject_path`` every rejected value is
+    first written there as a table.
     """
     rejects = rejected_values(customers_raw, sales_raw)
-    listed = rejects if max_listed is None else rejects.limit(max_listed)
-    rows = listed.collect()
-    if rows:
-        raise RejectedValuesError(rows)
+    if reject_path is not None:
+        rejects.write.mode("overwrite").parquet(reject_path)
+        rejects = rejects.sparkSession.read.parquet(reject_path)
+    total = rejects.count()
+    if total:
+        order = ["table_name", "record_id", "raw_value"]
+        raise RejectedValuesError(total, rejects.orderBy(*order).limit(max_listed).collect(), reject_path)
     return clean_customers(customers_raw), clean_sales(sales_raw)

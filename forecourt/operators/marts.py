@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt import rules
 from forecourt.functions import join_text, period, price_class, priority
 
 SALES_SUMMARY_ORDER = ("periode", "class", "model")
@@ -116,5 +115,3 @@ def aftersales_activity_preview(activity: DataFrame, n: int = 10) -> DataFrame:
     return preview(activity.select("periode", "vin", "customer_name", "address", "count_service", "priority"),
                    order, n)
 
-
-NO_ADDRESS_LABEL = rules.NO_ADDRESS_LABEL

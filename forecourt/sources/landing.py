@@ -144,3 +144,37 @@ def rows_read(parsed: DataFrame) -> DataFrame:
     """``file_path, rows_read`` for every accepted parsed file (header-only files give 0)."""
     parsed = parsed.where(F.size(missing_columns(F.col("header"))) == 0)
     return parsed.select("file_path", F.size("records").cast("bigint").alias("rows_read"))
+
+
+def _as_landed(df: DataFrame, root: str) -> DataFrame:
+    root = root.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
+    return df.select(F.regexp_replace(rel, "^file:", "").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("modified_at"), F.col("value").alias("body"))
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """Landed files from a folder tree (one subfolder per branch) as ``file_path, modified_at, body``.
+
+    Each file is read whole (``wholetext``), so a CSV record with line breaks inside quotes
+    stays intact; ``file_path`` is relative to ``folder``. Name filtering is left to
+    :func:`select_address_files`, so the same rules apply as for landed-file tables.
+    """
+    df = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return _as_landed(df, _qualified(spark, folder))
+
+
+def landing_folder_stream(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of files landing anywhere under ``folder``, each read whole once."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _as_landed(reader.text(folder, wholetext=True), _qualified(spark, folder))
+
+
+def _qualified(spark, folder: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(path))

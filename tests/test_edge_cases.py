@@ -1,6 +1,7 @@
 """Row-level rules the sample data rarely reaches, on small rows built here."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
@@ -95,7 +96,12 @@ def test_rejected_values_and_strict_mode(spark):
                    ("sales_raw", "V1", "price", "nego", "bad_price")]
     with pytest.raises(RejectedValuesError) as err:
         clean_strict(cust, sales)
-    assert "nego" in str(err.value) and "31/02/1990" in str(err.value)
+    assert err.value.total == 3 and "nego" in str(err.value) and "31/02/1990" in str(err.value)
+    stored = tempfile.mkdtemp(prefix="rejects-") + "/all"
+    with pytest.raises(RejectedValuesError) as err:
+        clean_strict(cust, sales, max_listed=1, reject_path=stored)
+    assert len(err.value.rows) == 1 and "2 more" in str(err.value)
+    assert spark.read.parquet(stored).count() == 3
     good_c, good_s = clean_strict(cust.where("id = 5"), sales.where("vin = 'V3'"))
     assert good_s.first().price == 1000
 
