@@ -15,7 +15,7 @@ SALES_SUMMARY_ORDER = ("periode", "class", "model")
 def _clock(now: _dt.datetime | None) -> Column:
     if now is None:
         return F.localtimestamp().cast("timestamp_ntz")
-    return F.lit(now.replace(microsecond=0)).cast("timestamp_ntz")
+    return F.lit(now.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def sales_summary(sales_clean: DataFrame, now: _dt.datetime | None = None, ordered: bool = True) -> DataFrame:

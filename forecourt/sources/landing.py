@@ -125,7 +125,7 @@ def parse_address_rows(parsed: DataFrame, now: dt.datetime) -> DataFrame:
     rows = parsed.select("file_path", "source_file", "header",
                          F.posexplode("records").alias("record_no", "record"))
     h, r = F.col("header"), F.col("record")
-    clock = F.lit(now.replace(microsecond=0)).cast("timestamp_ntz")
+    clock = F.lit(now.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
     return rows.select(
         _integer(_field(h, r, "id")).alias("id"),
         _integer(_field(h, r, "customer_id")).alias("customer_id"),
