@@ -35,8 +35,8 @@ def store_mart(wh: Warehouse, name: str, mart: DataFrame, rules: Sequence[Rule])
     """
     staged = wh.stage(name, mart)
     accepted, rejected = constraints.split_violations(staged, rules)
-    wh.replace(f"{name}_rejects", rejected)
-    wh.replace(name, accepted)
+    wh.publish(f"{name}_rejects", rejected)
+    wh.publish(name, accepted)
     return staged
 
 
@@ -54,7 +54,7 @@ def refresh_clean_tables(wh: Warehouse, customers_raw: DataFrame, sales_raw: Dat
         "customer_addresses_clean": clean.clean_addresses(addresses_raw, profile),
     }
     staged = {name: wh.stage(name, df) for name, df in built.items()}
-    return {name: wh.replace(name, df) for name, df in staged.items()}
+    return {name: wh.publish(name, df) for name, df in staged.items()}
 
 
 def refresh_marts(wh: Warehouse, stored: dict[str, DataFrame], now: dt.datetime | None = None) -> dict[str, DataFrame]:

@@ -68,14 +68,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def publish(self, name: str, staged: DataFrame) -> DataFrame:
+        """Overwrite table ``name`` from rows that were already staged (or derive from staged rows).
+
+        Only call this with a DataFrame read back from :meth:`stage` (possibly filtered or
+        projected): the rows are then fully computed, so the overwrite cannot fail half-way
+        because of the job's own logic, and the table is never read while it is rewritten.
+        """
+        staged.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table."""
         staged_path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        staged.write.mode("overwrite").parquet(self.path(name))
+        stored = self.publish(name, self.spark.read.parquet(staged_path))
         remove_own_folder(self.spark, staged_path)
-        return self.spark.read.parquet(self.path(name))
+        return stored
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append the rows of ``df`` to table ``name`` (created when missing)."""
