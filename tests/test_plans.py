@@ -65,3 +65,14 @@ def test_mart_total_equals_unflagged_prices(spark, sf001):
     expected = sales.where("is_duplicate_flag = 0").agg(F.sum("price")).first()[0]
     got = marts.sales_summary(sales).agg(F.sum("total")).first()[0]
     assert got == expected
+
+
+def test_activity_counts_visits_before_joining_names_and_addresses(spark, sf001):
+    after = clean.clean_after_sales(raw(spark, sf001, "after_sales_raw"), raw(spark, sf001, "sales_raw"))
+    df = marts.aftersales_activity(after, clean.clean_customers(raw(spark, sf001, "customers_raw")),
+                                   clean.clean_addresses(raw(spark, sf001, "customer_addresses_raw")), ordered=False)
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    lines = text.splitlines()
+    first_join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
+    below = "\n".join(lines[first_join:])
+    assert "Aggregate [periode" in below and "count(service_ticket" in below
