@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import mixing, packing, quality_rules, simhash, token_counts, toxicity
+from forecourt.llm import html_text, mixing, mixing_lm, packing, quality_rules, simhash, token_counts, toxicity, vectors
 from forecourt.llm.common import fold, table
 from forecourt.session import shared_scratch
 
@@ -57,3 +57,21 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, source_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The links of every vector to others of cosine 0.9 or more, and its group."""
+    return vectors.near_duplicates(table(spark, source_dir, "embeddings"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language model scores of every document, learned without the documents of fold 1."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    scores = mixing_lm.score_documents(table(spark, source_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, source_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
