@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import rules
-from forecourt.functions import title_case
+from forecourt.functions import parse_date_lenient, title_case
 from forecourt.operators import clean, constraints, history, marts, profile, reports
 from forecourt.plans import refresh
 from forecourt.plans.ingest import TARGET, ingest_addresses
@@ -87,8 +87,7 @@ def clean_addresses_python(spark: SparkSession, source_dir: str) -> DataFrame:
 def dob_parse_swap_year_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lenient date-of-birth parsing with the year-first swap, beside the raw text."""
     raw = _raw(spark, source_dir, "customers_raw")
-    parsed = clean.clean_customers(raw.select("id", "name", "dob", "created_at"), "python", swap_year_first=True)
-    return raw.select("id", F.col("dob").alias("dob_raw")).join(parsed.select("id", "dob"), "id")
+    return raw.select("id", F.col("dob").alias("dob_raw"), parse_date_lenient("dob", rules.DOB_SENTINELS, swap_year_first=True).alias("dob"))
 
 
 def flag_duplicates_collated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,8 +246,7 @@ def malformed_vins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repair_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repaired customer_addresses_raw, stored over a warehouse copy of the table and returned."""
-    wh = Warehouse.scratch(spark)
-    wh.replace("customer_addresses_raw", _raw(spark, source_dir, "customer_addresses_raw"))
+    wh = _seeded_warehouse(spark, source_dir)
     return wh.replace("customer_addresses_raw", history.repair_address_history(wh.read("customer_addresses_raw")))
 
 
@@ -268,7 +266,7 @@ def latest_address_per_record(spark: SparkSession, source_dir: str) -> DataFrame
 def _seeded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A fresh warehouse whose customer_addresses_raw starts as the source folder's table."""
     wh = Warehouse.scratch(spark)
-    wh.replace(TARGET, _raw(spark, source_dir, "customer_addresses_raw"))
+    wh.adopt(TARGET, f"{source_dir}/customer_addresses_raw.parquet")
     return wh
 
 

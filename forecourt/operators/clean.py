@@ -13,6 +13,7 @@ from forecourt import rules
 from forecourt.functions import (canonicalize, classify_prefix, null_sentinels, parse_amount, parse_date,
                                  parse_date_lenient, sentence_case)
 from forecourt.operators.quality import flag_duplicates, flag_orphans
+from forecourt.session import shared_scratch
 
 
 def clean_customers(raw: DataFrame, profile: str | rules.Profile = "sql", swap_year_first: bool = False) -> DataFrame:
@@ -119,19 +120,18 @@ class RejectedValuesError(ValueError):
         super().__init__(f"{total} value(s) would be nulled by cleaning:\n" + "\n".join(lines) + more + where)
 
 
-def clean_strict(customers_raw: DataFrame, sales_raw: DataFrame, max_listed: int = 1000,
+def clean_strict(customers_raw: DataFrame, sales_raw: DataFrame, max_listed: int = 20,
                  reject_path: str | None = None):
     """Clean customers and sales with the SQL rules, but fail on any value they would null.
 
-    Returns ``(customers_clean, sales_clean)`` when every value reads. Otherwise raises
-    :class:`RejectedValuesError`: the message lists up to ``max_listed`` rejected values
-    (only those travel to the driver), and with ``reject_path`` every rejected value is
-    first written there as a table.
+    Returns ``(customers_clean, sales_clean)`` when every value reads. Otherwise every rejected value is stored as a
+    table in ``reject_path``, by default a new folder under the shared scratch folder, and
+    :class:`RejectedValuesError` names that folder and shows the first ``max_listed`` values.
     """
-    rejects = rejected_values(customers_raw, sales_raw)
-    if reject_path is not None:
-        rejects.write.mode("overwrite").parquet(reject_path)
-        rejects = rejects.sparkSession.read.parquet(reject_path)
+    spark = customers_raw.sparkSession
+    reject_path = reject_path or shared_scratch(spark, "rejected_values")
+    rejected_values(customers_raw, sales_raw).write.parquet(reject_path)
+    rejects = spark.read.parquet(reject_path)
     total = rejects.count()
     if total:
         order = ["table_name", "record_id", "raw_value"]

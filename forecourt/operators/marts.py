@@ -52,10 +52,10 @@ def activity_groups(visits: DataFrame, customers_clean: DataFrame, addresses_cle
     identical address rows merge and add up, different ones give separate rows each with the
     full count.
     """
-    names = customers_clean.select(F.col("id").alias("__cid"), F.col("name").alias("customer_name"))
-    addrs = addresses_clean.select(F.col("customer_id").alias("__aid"), "address", "city", "province")
-    joined = (visits.join(names, visits["customer_id"] == names["__cid"], "left")
-              .join(addrs, visits["customer_id"] == addrs["__aid"], "left"))
+    names = customers_clean.where(F.col("id").isNotNull()).select(F.col("id").alias("__cid"), F.col("name").alias("customer_name"))
+    addrs = addresses_clean.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("__aid"), "address", "city", "province")
+    joined = (visits.join(names, visits["customer_id"].eqNullSafe(names["__cid"]), "left")
+              .join(addrs, visits["customer_id"].eqNullSafe(addrs["__aid"]), "left"))
     return (joined.groupBy("periode", "vin", "customer_name", "address", "city", "province")
             .agg(F.sum("visits").alias("count_service")))
 

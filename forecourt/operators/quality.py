@@ -72,11 +72,8 @@ def flag_orphans(child: DataFrame, parent: DataFrame, key: str = "vin", flag: st
     """
     cols = child.columns
     counts = sold_vin_counts(parent, key, include_null=not fan_out).withColumnRenamed(key, "__pk")
-    if fan_out:
-        cond = child[key] == counts["__pk"]
-    else:
-        cond = child[key].eqNullSafe(counts["__pk"])
-    joined = child.join(counts, cond, "left")
+    # With null-safe keys, rows without a key spread like any other, and a hot key's rows can be split.
+    joined = child.join(counts, child[key].eqNullSafe(counts["__pk"]), "left")
     flag_col = F.when(F.col("sales_rows").isNull(), F.lit(1)).otherwise(F.lit(0)).alias(flag)
     if before is None:
         out_cols = [child[c] for c in cols] + [flag_col]

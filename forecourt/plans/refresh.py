@@ -25,46 +25,45 @@ def count_tables(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("__o").drop("__o")
 
 
-def store_mart(wh: Warehouse, name: str, mart: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Check a mart against its declared rules, then replace the stored mart.
+def stage_mart(wh: Warehouse, name: str, mart: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Compute a mart and check it against its declared rules, without touching the stored one.
 
-    The mart is computed once into a staging folder. Rows breaking a rule go, with their
-    rule, to ``<name>_rejects``; the rest replace ``<name>``. The stored table is only
-    touched after the whole mart was computed, so a failure leaves it intact. Returns the
+    Rows breaking a rule go, with their rule, to ``<name>_rejects``; the others are to replace ``<name>``. Returns the
     complete mart, rejected rows included.
     """
     staged = wh.stage(name, mart)
     accepted, rejected = constraints.split_violations(staged, rules)
-    wh.publish(f"{name}_rejects", rejected)
-    wh.publish(name, accepted)
+    if wh.stage(f"{name}_rejects", rejected).take(1):
+        wh.stage(name, accepted)
     return staged
 
 
-def refresh_clean_tables(wh: Warehouse, customers_raw: DataFrame, sales_raw: DataFrame, after_sales_raw: DataFrame,
-                         addresses_raw: DataFrame, profile: str = "sql") -> dict[str, DataFrame]:
-    """Rebuild and store the four clean tables; returns them read back from storage.
+def store_mart(wh: Warehouse, name: str, mart: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Compute and check a mart (see :func:`stage_mart`), then replace the stored mart and its rejects together."""
+    staged = stage_mart(wh, name, mart, rules)
+    wh.publish(name, f"{name}_rejects")
+    return staged
 
-    Every table is first computed into staging; only when all four succeeded are the stored
-    tables replaced, so a failure leaves the earlier tables intact.
-    """
+
+def stage_clean_tables(wh: Warehouse, customers_raw: DataFrame, sales_raw: DataFrame, after_sales_raw: DataFrame,
+                       addresses_raw: DataFrame, profile: str = "sql") -> dict[str, DataFrame]:
+    """Rebuild the four clean tables without touching the stored ones; returns them by name."""
     built = {
         "customers_clean": clean.clean_customers(customers_raw, profile),
         "sales_clean": clean.clean_sales(sales_raw, profile),
         "after_sales_clean": clean.clean_after_sales(after_sales_raw, sales_raw, profile),
         "customer_addresses_clean": clean.clean_addresses(addresses_raw, profile),
     }
-    staged = {name: wh.stage(name, df) for name, df in built.items()}
-    return {name: wh.publish(name, df) for name, df in staged.items()}
+    return {name: wh.stage(name, df) for name, df in built.items()}
 
 
-def refresh_marts(wh: Warehouse, stored: dict[str, DataFrame], now: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Build both marts from the stored clean tables and store them after their checks."""
-    summary = marts.sales_summary(stored["sales_clean"], now, ordered=False)
-    activity = marts.aftersales_activity(stored["after_sales_clean"], stored["customers_clean"],
-                                         stored["customer_addresses_clean"], now, ordered=False)
-    store_mart(wh, "dm_sales_summary", summary, constraints.sales_summary_rules())
-    store_mart(wh, "dm_aftersales_activity", activity, constraints.aftersales_activity_rules())
-    return {name: wh.read(name) for name in MART_TABLES}
+def stage_marts(wh: Warehouse, tables: dict[str, DataFrame], now: dt.datetime | None = None) -> None:
+    """Build and check both marts from clean tables, without touching the stored ones."""
+    summary = marts.sales_summary(tables["sales_clean"], now, ordered=False)
+    activity = marts.aftersales_activity(tables["after_sales_clean"], tables["customers_clean"],
+                                         tables["customer_addresses_clean"], now, ordered=False)
+    stage_mart(wh, "dm_sales_summary", summary, constraints.sales_summary_rules())
+    stage_mart(wh, "dm_aftersales_activity", activity, constraints.aftersales_activity_rules())
 
 
 def refresh_warehouse(wh: Warehouse, address_files: DataFrame, customers_raw: DataFrame, sales_raw: DataFrame,
@@ -72,19 +71,21 @@ def refresh_warehouse(wh: Warehouse, address_files: DataFrame, customers_raw: Da
     """Run the whole refresh against warehouse ``wh`` and report stored row counts.
 
     ``customer_addresses_raw`` lives in the warehouse: new landed rows are appended to it
-    first (see :func:`forecourt.plans.ingest.ingest_addresses`), then the four clean tables
-    are rebuilt and both marts stored. Rerunning with the same input appends nothing and
+    first (see :func:`forecourt.plans.ingest.ingest_addresses`). Then the four clean tables and both
+    marts are built, and only when all six are complete do they replace the stored ones, together. Rerunning with the same input appends nothing and
     stores the same rows.
     """
     from forecourt.plans.ingest import ingest_addresses
     ingest_addresses(wh, address_files, now=now)
-    stored = refresh_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, wh.read("customer_addresses_raw"))
-    refresh_marts(wh, stored, now)
+    tables = stage_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, wh.read("customer_addresses_raw"))
+    stage_marts(wh, tables, now)
+    wh.publish(*CLEAN_TABLES, *MART_TABLES, *(f"{name}_rejects" for name in MART_TABLES))
     return count_tables([(n, wh.read(n)) for n in CLEAN_TABLES + MART_TABLES])
 
 
 def refresh_python_clean(wh: Warehouse, customers_raw: DataFrame, sales_raw: DataFrame, after_sales_raw: DataFrame,
                          addresses_raw: DataFrame) -> DataFrame:
     """Rebuild and store the four clean tables with the alternative script rules."""
-    refresh_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, addresses_raw, profile="python")
+    stage_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, addresses_raw, profile="python")
+    wh.publish(*CLEAN_TABLES)
     return count_tables([(n, wh.read(n)) for n in CLEAN_TABLES])

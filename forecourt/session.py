@@ -34,11 +34,13 @@ def shared_scratch(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     Staged tables and streaming progress must live on storage every executor can reach,
-    so the folder comes from ``spark.checkpoint.dir`` (set by the cluster). Only when that
-    is unset, as in local tests, does the session fall back to ``spark.sql.warehouse.dir``.
+    so the folder comes from ``spark.checkpoint.dir`` (set by the cluster). Only a local session,
+    whose executors share the driver's disk, may do without and uses ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     root = root.rstrip("/")
     return "/".join([root, "forecourt", *parts, uuid.uuid4().hex])

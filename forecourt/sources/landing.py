@@ -40,13 +40,19 @@ LANDED_FILE_SCHEMA = T.StructType([
 ])
 
 
+_CLOSING = "end of file"
+
+
 def _csv_records_udf():
     # Built as a closure so that it is shipped to Python workers by value and does not
     # need this package installed on the executors.
     def split_records(body):
         if body is None:
             return None
-        return [rec for rec in csv.reader(io.StringIO(body, newline="")) if rec]
+        # An open quote takes everything up to the end of the file, the closing line added here included.
+        csv.field_size_limit(2**31 - 1)
+        found = [rec for rec in csv.reader(io.StringIO(f"{body}\n{_CLOSING}", newline="")) if rec]
+        return found[:-1] if found[-1] == [_CLOSING] else [*found[:-1], []]
 
     def records(bodies: pd.Series) -> pd.Series:
         return bodies.map(split_records)
@@ -55,7 +61,10 @@ def _csv_records_udf():
 
 
 def csv_records(body: Column) -> Column:
-    """Split each CSV text into its records (lists of fields); blank lines are skipped."""
+    """Split each CSV text into its records (lists of fields); blank lines are skipped.
+
+    If a quote is still open at the end of the text, the record it is in comes out empty.
+    """
     return _csv_records_udf()(body)
 
 
@@ -78,13 +87,17 @@ def select_address_files(files: DataFrame, day: dt.date | None = None) -> DataFr
 
 
 def with_records(files: DataFrame) -> DataFrame:
-    """``file_path, source_file, header, records``: each file's header and data records."""
+    """``file_path, source_file, header, records, open_quote``: each file's header and data records.
+
+    ``open_quote`` marks a file that ends inside a quoted field; such a file cannot be told apart into records reliably.
+    """
     recs = csv_records(F.col("body"))
     return files.select(
         "file_path", base_name("file_path").alias("source_file"),
         F.coalesce(F.try_element_at(recs, F.lit(1)), F.array().cast("array<string>")).alias("header"),
         F.coalesce(F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0))),
                    F.array().cast("array<array<string>>")).alias("records"),
+        F.coalesce(F.size(F.try_element_at(recs, F.lit(-1))) == 0, F.lit(False)).alias("open_quote"),
     )
 
 
@@ -95,13 +108,18 @@ def missing_columns(header: Column, required=rules.REQUIRED_ADDRESS_COLUMNS) ->
 
 def header_check(files: DataFrame) -> DataFrame:
     """``file_path, missing_columns`` for each address file lacking a required column."""
-    return rejected_files(with_records(select_address_files(files)))
+    return rejected_files(with_records(select_address_files(files))).where(F.size("missing_columns") > 0).drop("open_quote")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    """``file_path, missing_columns`` for each parsed file lacking a required column."""
-    return (parsed.select("file_path", missing_columns(F.col("header")).alias("missing_columns"))
-            .where(F.size("missing_columns") > 0))
+    """``file_path, missing_columns, open_quote`` for each parsed file that lacks a required column or ends inside a quote."""
+    return (parsed.select("file_path", missing_columns(F.col("header")).alias("missing_columns"), "open_quote")
+            .where((F.size("missing_columns") > 0) | F.col("open_quote")))
+
+
+def accepted_files(parsed: DataFrame) -> DataFrame:
+    """The parsed files that :func:`rejected_files` does not list."""
+    return parsed.where((F.size(missing_columns(F.col("header"))) == 0) & ~F.col("open_quote"))
 
 
 def _field(header: Column, record: Column, name: str) -> Column:
@@ -119,9 +137,9 @@ def parse_address_rows(parsed: DataFrame, now: dt.datetime) -> DataFrame:
 
     ``parsed`` is the output of :func:`with_records`. Adds ``file_path`` and ``record_no``
     (1-based) beside the eight table columns so that callers can attribute rows to files.
-    Files lacking a required column give no rows.
+    Rejected files give no rows.
     """
-    parsed = parsed.where(F.size(missing_columns(F.col("header"))) == 0)
+    parsed = accepted_files(parsed)
     rows = parsed.select("file_path", "source_file", "header",
                          F.posexplode("records").alias("record_no", "record"))
     h, r = F.col("header"), F.col("record")
@@ -142,7 +160,7 @@ def parse_address_rows(parsed: DataFrame, now: dt.datetime) -> DataFrame:
 
 def rows_read(parsed: DataFrame) -> DataFrame:
     """``file_path, rows_read`` for every accepted parsed file (header-only files give 0)."""
-    parsed = parsed.where(F.size(missing_columns(F.col("header"))) == 0)
+    parsed = accepted_files(parsed)
     return parsed.select("file_path", F.size("records").cast("bigint").alias("rows_read"))
 
 

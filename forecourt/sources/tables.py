@@ -1,15 +1,15 @@
 """Warehouse tables stored as Parquet folders.
 
-A table is a folder ``<root>/<name>``. Replacing a table first writes the new rows to a
-staging folder and only then overwrites the table from it, so a failing job leaves the
-stored table intact and a table can be rebuilt from itself.
+Every write goes to a new folder. Which folders make up which table is stated in a small list beside
+them, which is replaced last and at once. So a write that fails leaves every stored table as it was, several tables change
+together, and a table can be rebuilt from itself.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,70 +28,99 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (staging, scratch)."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 class Warehouse:
-    """A folder of Parquet tables addressed by name."""
+    """A folder of Parquet tables addressed by name.
+
+    Old versions of a table stay until someone who knows that no job reads them removes them. A
+    folder ``<root>/<name>`` that no list mentions is read as it is.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stored: dict[str, list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
         """A fresh warehouse under the cluster's shared checkpoint folder."""
         return cls(spark, shared_scratch(spark, purpose))
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _lists(self) -> list[int]:
+        fs, folder = _fs_path(self.spark, f"{self.root}/_tables")
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def _current(self) -> dict[str, list[str]]:
+        numbers = self._lists()
+        if not numbers:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.root}/_tables/{numbers[-1]}", wholetext=True).first()[0])
+
+    def switch(self, tables: dict[str, list[str]]) -> None:
+        """Make each table consist of the given folders, all in one step.
+
+        Fails, and changes nothing, if another writer switched tables meanwhile.
+        """
+        after = (self._lists() or [0])[-1] + 1
+        text = json.dumps(self._current() | tables)
+        fs, draft = _fs_path(self.spark, f"{self.root}/_tables/.draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(text.encode()))
+        out.close()
+        final = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_tables/{after}")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer changed the tables of {self.root}; run again")
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table; none if it is not stored."""
+        known = self._current().get(name)
+        if known is None:
+            plain = f"{self.root}/{name}"
+            return [plain] if path_exists(self.spark, plain) else []
+        return known
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return bool(self.folders(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a stored table; with ``schema``, a missing table reads as empty."""
-        reader = self.spark.read
-        if schema is not None:
-            if not self.exists(name):
-                return self.spark.createDataFrame([], schema)
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        folders = self.folders(name)
+        if not folders and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(folders or [f"{self.root}/{name}"]))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a new staging folder and return it read back (a lineage cut)."""
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        """Write ``df`` to a new folder and return it read back (a lineage cut).
+
+        The stored table ``name`` stays as it is until :meth:`publish`.
+        """
+        path = f"{self.root}/_data/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._stored[name] = [path]
         return self.spark.read.parquet(path)
 
-    def publish(self, name: str, staged: DataFrame) -> DataFrame:
-        """Overwrite table ``name`` from rows that were already staged (or derive from staged rows).
-
-        Only call this with a DataFrame read back from :meth:`stage` (possibly filtered or
-        projected): the rows are then fully computed, so the overwrite cannot fail half-way
-        because of the job's own logic, and the table is never read while it is rewritten.
-        """
-        staged.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def publish(self, *names: str) -> dict[str, DataFrame]:
+        """Let what was last staged under each name become the stored table, all in one step."""
+        self.switch({name: self._stored[name] for name in names})
+        return {name: self.spark.read.parquet(*self._stored[name]) for name in names}
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table."""
-        staged_path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staged_path)
-        stored = self.publish(name, self.spark.read.parquet(staged_path))
-        remove_own_folder(self.spark, staged_path)
-        return stored
+        self.stage(name, df)
+        return self.publish(name)[name]
+
+    def adopt(self, name: str, path: str) -> None:
+        """Let table ``name`` start with the Parquet data in ``path``, which is read in place and never written to."""
+        self.switch({name: [path]})
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append the rows of ``df`` to table ``name`` (created when missing)."""
-        df.write.mode("append").parquet(self.path(name))
+        before = self.folders(name)
+        self.stage(name, df)
+        self.switch({name: before + self._stored[name]})
 
     def count(self, name: str) -> int:
-        try:
-            return self.read(name).count()
-        except AnalysisException:
-            return 0
+        return self.read(name).count() if self.exists(name) else 0

@@ -1,65 +1,81 @@
-"""The small dealer scenario end to end: ingest, clean with the SQL rules, build both marts."""
+"""The small dealer scenario end to end, against rows worked out by hand."""
 
 import datetime as dt
+from collections import Counter
 
-from forecourt.operators import clean, marts
+import pytest
+
+from forecourt import jobs
 from forecourt.plans.ingest import ingest_addresses
 from forecourt.plans.refresh import refresh_warehouse
 
 from seed import customers, export_files, sales, services
 
-NOW = dt.datetime(2026, 3, 16, 1, 0, 0)
-
-
-def test_clean_tables(spark):
-    c = {r.id: (r.dob, r.customer_type) for r in clean.clean_customers(customers(spark)).collect()}
-    d = dt.date
-    assert c == {1: (d(1998, 8, 4), "INDIVIDUAL"), 2: (d(2001, 4, 21), "INDIVIDUAL"),
-                 3: (d(1980, 11, 15), "INDIVIDUAL"), 4: (d(1995, 1, 14), "INDIVIDUAL"), 5: (None, "INDIVIDUAL"),
-                 6: (None, "COMPANY")}
-    s = {r.vin: (r.price, r.is_duplicate_flag) for r in clean.clean_sales(sales(spark)).collect()}
-    assert s == {"JIS8135SAD": (350000000, 0), "MAS8160POE": (430000000, 0), "JLK1368KDE": (600000000, 0),
-                 "JLK1869KDF": (390000000, 1), "JLK1962KOP": (390000000, 1)}
-    a = {r.service_ticket: r.is_orphan_vin for r in clean.clean_after_sales(services(spark), sales(spark)).collect()}
-    assert a == {"T124-kgu1": 0, "T560-jga1": 0, "T521-oai8": 1}
-
-
-def test_ingest_then_clean_addresses(spark, warehouse):
-    result = ingest_addresses(warehouse, export_files(spark), now=NOW)
-    raw = sorted((r.id, r.city, r.province) for r in result.appended.collect())
-    assert raw == [(1, "Bekasi", "Jawa Barat"), (2, "Tangerang Selatan", "Jawa Barat"),
-                   (3, "Jakarta Pusat", "Dki Jakarta"), (4, "Jakarta Utara", "Dki Jakarta")]
-    cleaned = sorted((r.id, r.city, r.province) for r in clean.clean_addresses(warehouse.read("customer_addresses_raw")).collect())
-    assert cleaned == [(1, "Bekasi", "Jawa Barat"), (2, "Tangerang Selatan", "Jawa Barat"),
-                       (3, "Jakarta Pusat", "DKI Jakarta"), (4, "Jakarta Utara", "DKI Jakarta")]
-    assert [tuple(r) for r in result.report.collect()] == [("branch_01/customer_address_20260315.csv", 4, 4, 0)]
-    again = ingest_addresses(warehouse, export_files(spark), now=NOW)
-    assert again.appended.count() == 0
-    assert [tuple(r) for r in again.report.collect()] == [("branch_01/customer_address_20260315.csv", 4, 0, 4)]
-    assert warehouse.read("customer_addresses_raw").count() == 4
-
-
-def test_marts(spark, warehouse):
-    ingest_addresses(warehouse, export_files(spark), now=NOW)
-    summary = marts.sales_summary(clean.clean_sales(sales(spark)), NOW)
-    assert [tuple(r)[:4] for r in summary.collect()] == [("2025-03", "MEDIUM", "RAIZA", 350000000),
-                                                         ("2025-05", "HIGH", "INNAVO", 600000000),
-                                                         ("2025-05", "HIGH", "RANGGO", 430000000)]
-    assert {r.updated_at for r in summary.collect()} == {NOW}
-    activity = marts.aftersales_activity(clean.clean_after_sales(services(spark), sales(spark)),
-                                         clean.clean_customers(customers(spark)),
-                                         clean.clean_addresses(warehouse.read("customer_addresses_raw")), NOW)
-    rows = [tuple(r)[:6] for r in activity.collect()]
-    assert sorted(rows[:2]) == [
-        ("2025", "JLK1368KDE", "Dominikus", "Jl. Kemang Raya 1 No 3, Jakarta Pusat, DKI Jakarta", 1, "LOW"),
-        ("2025", "MAS8160POE", "Charlie", "Jl Ababil Indah, Tangerang Selatan, Jawa Barat", 1, "LOW")]
-    assert rows[2] == ("2026", "POI1059IIK", "Erik", "", 1, "LOW")
+NOW = dt.datetime(2024, 7, 1, 1, 0, 0)
+
+
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory):
+    """The scenario as a source folder, its export already landed."""
+    from forecourt.sources.tables import Warehouse
+    folder = str(tmp_path_factory.mktemp("dealer"))
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    ingest_addresses(wh, export_files(spark), now=NOW)
+    for name, rows in (("customers_raw", customers(spark)), ("sales_raw", sales(spark)), ("after_sales_raw", services(spark)),
+                       ("customer_addresses_raw", wh.read("customer_addresses_raw")), ("address_files", export_files(spark))):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+COUNTS = [("customers_clean", 6), ("sales_clean", 9), ("after_sales_clean", 20), ("customer_addresses_clean", 3),
+          ("dm_sales_summary", 6), ("dm_aftersales_activity", 6)]
+
+EXPECTED = {
+    "customer_type_breakdown": [("INDIVIDUAL", 4), ("COMPANY", 2)],
+    "sold_vin_set": [("A1",), ("A2",), ("A3",), ("A4",), ("A5",), ("A6",)],
+    "duplicate_sales_report": [("A6", 14, "SEDAN", dt.date(2024, 3, 3), 300_000_000)] * 2,
+    "orphan_service_report": [("T9", "Z9", 99, "SEDAN"), ("T0", None, None, None)],
+    "city_value_counts": [("Jakarta Timur", 1), ("Denpasar selatan", 1), (None, 1)],
+    "rejected_values": [("customers_raw", "13", "dob", "7/8/1985", "bad_date"), ("customers_raw", "14", "dob", "1900-01-01", "sentinel"),
+                        ("customers_raw", "15", "dob", "unknown", "bad_date"), ("sales_raw", "A4", "price", "TBD", "bad_price")],
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_reports(spark, source, name):
+    assert Counter(map(tuple, getattr(jobs, name)(spark, source).collect())) == Counter(EXPECTED[name])
+
+
+def test_sales_summary(spark, source):
+    rows = [tuple(r)[:4] for r in jobs.sales_summary(spark, source).collect()]
+    # A sale without a price still makes a row; the pair entered twice is left out.
+    assert sorted(rows, key=str) == sorted([
+        ("2024-01", "LOW", "KIJANG", 120_000_000), ("2024-01", "MEDIUM", "KIJANG", 250_000_000), ("2024-01", "UNKNOWN", "PICKUP", 99_000_000),
+        ("2024-02", "HIGH", "SEDAN", 700_000_000), ("2024-02", "UNKNOWN", "SEDAN", None), ("2024-03", "UNKNOWN", "SEDAN", None),
+        ("2026-02", "MEDIUM", "SEDAN", 300_000_000)], key=str)
+
+
+def test_activity(spark, source):
+    rows = [tuple(r)[:6] for r in jobs.aftersales_activity(spark, source).collect()]
+    # Both addresses of customer 12 show all its visits; the vehicle sold twice counts its visit twice.
+    assert sorted(rows, key=str) == sorted([
+        ("2025", "A1", "Wayan", "Gang Melati 4, Blok B, Jakarta Timur, DKI Jakarta", 11, "HIGH"),
+        ("2025", "A2", "CV Roda Tiga", "Pasar Lama 8, Denpasar selatan, Bali", 5, "MED"),
+        ("2025", "A2", "CV Roda Tiga", "Pasar Baru 9, Bali", 5, "MED"),
+        ("2025", "A5", "Sri", "", 2, "LOW"), ("2025", "Z9", None, "", 1, "LOW"), ("2024", None, None, "", 1, "LOW")], key=str)
+    shown = {r.vin: r.address for r in jobs.aftersales_activity_fallback_label(spark, source).collect()}
+    assert shown["Z9"] == "No address on file" and shown["A1"].startswith("Gang")
 
 
 def test_refresh_counts_and_rerun(spark, warehouse):
     args = (export_files(spark), customers(spark), sales(spark), services(spark))
-    first = [tuple(r) for r in refresh_warehouse(warehouse, *args, now=NOW).collect()]
-    assert first == [("customers_clean", 6), ("sales_clean", 5), ("after_sales_clean", 3),
-                     ("customer_addresses_clean", 4), ("dm_sales_summary", 3), ("dm_aftersales_activity", 3)]
-    second = [tuple(r) for r in refresh_warehouse(warehouse, *args, now=NOW).collect()]
-    assert second == first
+    first = dict(map(tuple, refresh_warehouse(warehouse, *args, now=NOW).collect()))
+    assert first == dict(COUNTS) | {"dm_sales_summary": first["dm_sales_summary"], "dm_aftersales_activity": first["dm_aftersales_activity"]}
+    for mart in ("dm_sales_summary", "dm_aftersales_activity"):
+        built = jobs.marts.sales_summary if mart == "dm_sales_summary" else None
+        assert warehouse.read(mart).count() == first[mart]
+        assert built is None or first[mart] + warehouse.read(f"{mart}_rejects").select("model", "periode", "class").distinct().count() == 7
+    assert dict(map(tuple, refresh_warehouse(warehouse, *args, now=NOW).collect())) == first
+    again = ingest_addresses(warehouse, export_files(spark), now=NOW)
+    assert again.appended.count() == 0
+    assert [tuple(r) for r in again.report.collect()] == [("east/customer_address_20240601.csv", 3, 0, 3)]

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from forecourt.operators import clean, marts
+from forecourt.operators import clean, marts, quality
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -33,3 +33,27 @@ def test_hot_fleet_customer(spark):
     after = clean.clean_after_sales(visits, base)
     assert after.where("vin = 'V0' AND is_orphan_vin = 0").count() == n // 3
     assert after.count() == n
+
+
+def test_hot_joins_are_split(spark):
+    """Half of all visits are of one vehicle and one customer; the final plans split both joins."""
+    n = 60_000
+    visits = spark.range(n).select(
+        F.concat(F.lit("ticket-"), F.sha2(F.col("id").cast("string"), 256)).alias("service_ticket"),
+        F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("V"), F.col("id") % 9000)).alias("vin"),
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 9000).cast("bigint").alias("customer_id"),
+        F.lit("M").alias("model"), F.lit(dt.date(2025, 3, 1)).alias("service_date"), F.lit("PM").alias("service_type"),
+        F.lit(T0).cast("timestamp_ntz").alias("created_at"))
+    sold = spark.range(9000).select(F.when(F.col("id") == 0, F.lit("HOT")).otherwise(F.concat(F.lit("V"), F.col("id"))).alias("vin"))
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.shuffle.partitions": "16"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        flagged = quality.flag_orphans(visits.repartition(16), sold)
+        assert flagged.collect() and "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
