@@ -21,11 +21,16 @@ def plain(tokenizer):
 
 @settings(max_examples=200, deadline=None)
 @given(parts=st.lists(st.sampled_from([*" \n\t\r  ab1.'sé😀|<>", "<|endoftext|>", " the", "'ll"]), max_size=40))
-def test_wordwise_encoding_equals_the_library(parts, tokenizer, plain):
+def test_encoding_equals_the_library(parts, tokenizer, plain):
     text = "".join(parts)
     assert np.frombuffer(encoder(tokenizer)([text])[0], dtype="<u4").tolist() == plain(text)
 
 
+def test_very_long_runs(tokenizer, plain):
+    for text in (" " * 1_200_000 + "a", "\n" * 1_200_000, "=" * 1_200_000):
+        assert len(encoder(tokenizer)([text])[0]) // 4 == len(plain(text))
+
+
 def test_counts_equal_the_library_and_are_cached(spark, tokenizer, plain, odd_documents):
     cache = tempfile.mkdtemp() + "/counts"
     wanted = Counter((r.doc_id, len((r.text or "").encode()), len(plain(r.text))) for r in odd_documents.collect())
