@@ -27,8 +27,9 @@ def source(spark, tmp_path_factory):
     return folder
 
 
+#: Two of seven summary rows lack a total, and one of six activity rows lacks a vehicle.
 COUNTS = [("customers_clean", 6), ("sales_clean", 9), ("after_sales_clean", 20), ("customer_addresses_clean", 3),
-          ("dm_sales_summary", 6), ("dm_aftersales_activity", 6)]
+          ("dm_sales_summary", 5), ("dm_aftersales_activity", 5)]
 
 EXPECTED = {
     "customer_type_breakdown": [("INDIVIDUAL", 4), ("COMPANY", 2)],
@@ -69,13 +70,11 @@ def test_activity(spark, source):
 
 def test_refresh_counts_and_rerun(spark, warehouse):
     args = (export_files(spark), customers(spark), sales(spark), services(spark))
-    first = dict(map(tuple, refresh_warehouse(warehouse, *args, now=NOW).collect()))
-    assert first == dict(COUNTS) | {"dm_sales_summary": first["dm_sales_summary"], "dm_aftersales_activity": first["dm_aftersales_activity"]}
-    for mart in ("dm_sales_summary", "dm_aftersales_activity"):
-        built = jobs.marts.sales_summary if mart == "dm_sales_summary" else None
-        assert warehouse.read(mart).count() == first[mart]
-        assert built is None or first[mart] + warehouse.read(f"{mart}_rejects").select("model", "periode", "class").distinct().count() == 7
-    assert dict(map(tuple, refresh_warehouse(warehouse, *args, now=NOW).collect())) == first
+    for _ in range(2):
+        assert [tuple(r) for r in refresh_warehouse(warehouse, *args, now=NOW).collect()] == COUNTS
+    rejects = warehouse.read("dm_sales_summary_rejects").select("periode", "model", "total").collect()
+    assert sorted(map(tuple, rejects)) == [("2024-02", "SEDAN", None), ("2024-03", "SEDAN", None)]
+    assert [(r.periode, r.vin) for r in warehouse.read("dm_aftersales_activity_rejects").collect()] == [("2024", None)]
     again = ingest_addresses(warehouse, export_files(spark), now=NOW)
     assert again.appended.count() == 0
     assert [tuple(r) for r in again.report.collect()] == [("east/customer_address_20240601.csv", 3, 0, 3)]
