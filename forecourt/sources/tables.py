@@ -73,11 +73,15 @@ class Warehouse:
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"another writer changed the tables of {self.root}; run again")
 
+    def path(self, name: str) -> str:
+        """The folder for a table that a streaming job versions by itself."""
+        return f"{self.root}/{name}"
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table; none if it is not stored."""
         known = self._current().get(name)
         if known is None:
-            plain = f"{self.root}/{name}"
+            plain = self.path(name)
             return [plain] if path_exists(self.spark, plain) else []
         return known
 
@@ -90,7 +94,7 @@ class Warehouse:
         if not folders and schema is not None:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(folders or [f"{self.root}/{name}"]))
+        return reader.parquet(*(folders or [self.path(name)]))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` to a new folder and return it read back (a lineage cut).
