@@ -89,10 +89,11 @@ def near_duplicates(documents: DataFrame, max_distance: int = MAX_DISTANCE, shin
 def keep_one(documents: DataFrame, max_distance: int = MAX_DISTANCE, shingle_words: int = 3) -> DataFrame:
     """``documents`` without near-duplicates: of each group, the document with the smallest id stays.
 
-    Of rows that share that id, one stays. The text is shuffled once, to meet the ids that stay.
+    Of rows that share that id, one stays. The text is shuffled once, to meet the ids that stay; these grow
+    with the documents, so they are never broadcast.
     """
     groups = near_duplicates(documents, max_distance, shingle_words)
     keep = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
                   .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows")), "kept")
-    left = documents.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    left = documents.join(keep.hint("merge"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     return left.dropDuplicates(["doc_id"]) if keep.where("kept_rows > 1").take(1) else left
