@@ -4,57 +4,31 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _sketchable(c: Column, dtype: T.DataType) -> Column:
-    """Sketches take integers, text or bytes; other values are sketched by their text form."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
-        return c
-    return c.cast("string")
+def approx_distinct(value: Column, lg_k: int) -> Column:
+    """Aggregate: estimated number of distinct non-null values, text compared exactly.
 
+    A theta sketch of ``2**lg_k`` hashes is exact up to that many values; beyond, its relative
+    standard error is about ``1 / 2**(lg_k / 2)``. Sketches leave out empty text, so every value is
+    sketched as text behind a prefix.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), value.cast("string")), lg_k))
 
-def column_profile(df: DataFrame, table_name: str, lg_k: int = 14, recount_below: int = 10_000) -> DataFrame:
-    """One row per column: ``table_name, column_name, rows, nulls, approx_distinct``.
 
-    All columns are profiled in one scan: counts are exact, the distinct count is a
-    HyperLogLog sketch estimate with ``2**lg_k`` buckets (relative standard error about
-    ``1.04 / 2**(lg_k / 2)``, 0.8% at the default). Columns whose estimate
-    is below ``recount_below`` are recounted exactly in a second, map-side-aggregated pass
-    over just those columns, so small counts (where a sketch is least reliable) are exact.
-    """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(F.col(c), df.schema[c].dataType), lg_k))
-                    .alias(f"__d{i}"))
-    stats = df.agg(*aggs)
-    long = stats.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-                 F.col(f"__n{i}").alias("nulls"), F.col(f"__d{i}").alias("approx"))
-        for i, c in enumerate(cols)])))
-    # The list of small columns is one flag per column: a handful of values, not data.
-    small = [r.column_name for r in long.where(F.col("approx") < recount_below).select("column_name").collect()]
-    exact = None
-    if small:
-        tagged = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in small])).alias("t"))
-        exact = (tagged.select("t.column_name", "t.v").where(F.col("v").isNotNull()).distinct()
-                 .groupBy(F.col("column_name").alias("__c")).agg(F.count(F.lit(1)).alias("exact")))
-        long = long.join(exact, long["column_name"] == exact["__c"], "left")
-        distinct = F.coalesce(F.col("exact"), F.when(F.col("column_name").isin(small), F.lit(0)), F.col("approx"))
-    else:
-        distinct = F.col("approx")
-    return (long.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
-                        distinct.cast("bigint").alias("approx_distinct"), "pos")
-            .orderBy("pos").drop("pos"))
+def column_profile(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:
+    """One row per column, from one scan: ``table_name, column_name, rows, nulls, approx_distinct``."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(df.columns):
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls{i}"), approx_distinct(F.col(c), lg_k).alias(f"distinct{i}")]
+    return df.agg(*aggs).select(F.inline(F.array(*(
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows"),
+                 F.col(f"nulls{i}").alias("nulls"), F.col(f"distinct{i}").cast("bigint").alias("approx_distinct"))
+        for i, c in enumerate(df.columns)))))
 
 
 def raw_column_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """Profiles of several tables, stacked in the given order."""
-    parts = [column_profile(df, name, lg_k).withColumn("__t", F.lit(i)) for i, (name, df) in enumerate(tables.items())]
-    return reduce(DataFrame.unionByName, parts).orderBy("__t").drop("__t")
+    return reduce(DataFrame.unionByName, (column_profile(df, name, lg_k) for name, df in tables.items()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions import period, price_class, priority, strip_text
 from forecourt.operators.marts import visit_counts
+from forecourt.operators.profile import approx_distinct
 
 # A well-formed vehicle identification number: 17 characters, digits and upper-case
 # letters except I, O and Q.
@@ -159,24 +160,14 @@ def malformed_vins(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_vehicles_serviced_per_year(after_sales_raw: DataFrame, lg_k: int = 16,
-                                      exact_below: int = 100) -> DataFrame:
+def approx_vehicles_serviced_per_year(after_sales_raw: DataFrame, lg_k: int = 16) -> DataFrame:
     """Visits per service year (exact) and an estimate of distinct vehicles per year.
 
-    The estimate is a HyperLogLog sketch with ``2**lg_k`` buckets (relative standard error
-    about 0.4% at the default). Years whose estimate is small are recounted exactly, so a
-    count below ``exact_below`` is always exact; the recount only touches those small years.
+    The estimate is exact up to ``2**lg_k`` vehicles; its relative standard error beyond is about 0.4%
+    at the default.
     """
-    years = after_sales_raw.select(period("service_date", "year").alias("periode"), "vin")
-    est = years.groupBy("periode").agg(F.count(F.lit(1)).alias("visits"),
-                                       F.hll_sketch_estimate(F.hll_sketch_agg("vin", lg_k)).alias("approx"))
-    small = est.where(F.col("approx") < 2 * exact_below).select(F.col("periode").alias("__p"))
-    exact = (years.join(small, years["periode"].eqNullSafe(small["__p"]), "left_semi")
-             .where(F.col("vin").isNotNull()).distinct()
-             .groupBy(F.col("periode").alias("__q")).agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, est["periode"].eqNullSafe(exact["__q"]), "left")
-            .select("periode", "visits",
-                    F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("vehicles")))
+    return (after_sales_raw.groupBy(period("service_date", "year").alias("periode"))
+            .agg(F.count(F.lit(1)).alias("visits"), approx_distinct(F.col("vin"), lg_k).cast("bigint").alias("vehicles")))
 
 
 def late_entry_report(sales_raw: DataFrame, after_sales_raw: DataFrame, days: int = 30) -> DataFrame:

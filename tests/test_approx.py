@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from forecourt import jobs
+from forecourt.operators.profile import column_profile
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -35,3 +36,9 @@ def test_vehicles_per_year_bounds(spark, data_root, scale):
         visits, vehicles = exact[r.periode]
         assert r.visits == visits
         assert r.vehicles == vehicles if vehicles < 100 else abs(r.vehicles - vehicles) <= 0.02 * vehicles
+
+
+def test_empty_text_is_a_value_and_null_is_not(spark):
+    rows = spark.createDataFrame([("", 1.5), ("a", None), ("A", 1.5), (None, None), ("", 2.5)], "t string, d double")
+    assert [tuple(r) for r in column_profile(rows, "x").collect()] == [("x", "t", 5, 1, 3), ("x", "d", 5, 2, 2)]
+    assert [r.approx_distinct for r in column_profile(rows.limit(0), "x").collect()] == [0, 0]
