@@ -21,6 +21,7 @@ from forecourt.plans import refresh
 from forecourt.plans.ingest import TARGET, ingest_addresses
 from forecourt.plans.raw import read_raw
 from forecourt.plans.refresh import count_tables, store_mart
+from forecourt.sources import landing
 from forecourt.sources.landing import base_name, header_check
 from forecourt.sources.tables import Warehouse
 
@@ -326,3 +327,20 @@ def refresh_python_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_entry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and visits entered more than 30 days after their business day, per month."""
     return reports.late_entry_report(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))
+
+
+def owner_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles serviced under a customer other than their latest buyer."""
+    return reports.owner_change_report(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))
+
+
+def service_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per service year and known service type."""
+    return reports.service_type_mix(_raw(spark, source_dir, "after_sales_raw"))
+
+
+def address_canonical_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each landed export's rows whose city and province have a canonical spelling."""
+    files = landing.select_address_files(_raw(spark, source_dir, "address_files"))
+    parsed = Warehouse.scratch(spark).stage("landing_split", landing.with_records(files))
+    return reports.address_canonical_coverage(landing.parse_address_rows(parsed, RUN_CLOCK), landing.rows_read(parsed))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt import rules
@@ -186,3 +186,50 @@ def late_entry_report(sales_raw: DataFrame, after_sales_raw: DataFrame, days: in
                 .select(F.lit(name).alias("table_name"), "periode", "rows", "late_rows", "max_delay_days"))
     return per_month(sales_raw, "sales_raw", "invoice_date").unionByName(
         per_month(after_sales_raw, "after_sales_raw", "service_date"))
+
+
+def owner_change_report(sales_raw: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
+    """Vehicles serviced under a customer other than their latest buyer: resales the sales table lacks.
+
+    ``vin, buyer_id, other_customer_ids, first_visit, last_visit``. The latest buyer is that of the latest
+    invoice day, then entry time, then customer id. Visits before that invoice day belong to
+    earlier owners and don't count. Visits are reduced to distinct days before the join, so a vehicle's repeated
+    rows are merged before they are shuffled.
+    """
+    buyers = (sales_raw.where(F.col("vin").isNotNull() & F.col("customer_id").isNotNull())
+              .groupBy("vin").agg(F.max(F.struct("invoice_date", "created_at", "customer_id")).alias("sale")))
+    visits = (after_sales_raw.select("vin", "customer_id", "service_date").dropna().distinct())
+    bought = F.col("sale.invoice_date")
+    return (visits.join(buyers, "vin")
+            .where((F.col("customer_id") != F.col("sale.customer_id")) & (bought.isNull() | (F.col("service_date") >= bought)))
+            .groupBy("vin").agg(F.max("sale.customer_id").alias("buyer_id"),
+                                F.sort_array(F.collect_set("customer_id")).alias("other_customer_ids"),
+                                F.min("service_date").alias("first_visit"), F.max("service_date").alias("last_visit")))
+
+
+def service_type_mix(after_sales_raw: DataFrame) -> DataFrame:
+    """Visits per service year and known service type, and their share of the year's known visits.
+
+    Case and surrounding white space of a code don't matter; visits without a date form a group of their own.
+    """
+    visits = (after_sales_raw.select(period("service_date", "year").alias("periode"),
+                                     F.upper(strip_text("service_type")).alias("service_type"))
+              .where(F.col("service_type").isin(list(rules.SERVICE_TYPES)))
+              .groupBy("periode", "service_type").agg(F.count(F.lit(1)).alias("visits")))
+    # The window sees one row per year and type.
+    return visits.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("periode")))
+
+
+def address_canonical_coverage(rows: DataFrame, read: DataFrame) -> DataFrame:
+    """Share of each landed file's address rows whose city and province have a canonical spelling.
+
+    ``rows`` holds parsed address rows with their ``file_path``, ``read`` the ``rows_read`` of every accepted
+    file. A file without rows has null shares.
+    """
+    city = F.coalesce(F.upper("city").isin(list(rules.CITY_CANON)), F.lit(False))
+    province = F.coalesce(F.upper("province").isin(list(rules.PROVINCE_CANON)), F.lit(False))
+    listed = rows.groupBy("file_path").agg(F.count_if(city).alias("city"), F.count_if(province).alias("province"),
+                                           F.count_if(city & province).alias("both"))
+    files = read.groupBy("file_path").agg(F.sum("rows_read").alias("rows"))
+    return files.join(listed, "file_path", "left").select(
+        "file_path", "rows", *(F.try_divide(F.col(c), F.col("rows")).alias(f"{c}_share") for c in ("city", "province", "both")))

@@ -8,6 +8,7 @@ import pytest
 from forecourt.operators import clean, marts, reports
 from forecourt.operators.clean import RejectedValuesError, clean_strict
 from forecourt.operators.history import latest_address_per_record, repair_address_history
+from forecourt.sources import landing
 from forecourt.sources.landing import ADDRESS_SCHEMA
 from forecourt.streaming.common import AFTER_SALES_SCHEMA, SALES_SCHEMA
 
@@ -129,3 +130,33 @@ def test_model_variants_and_malformed_vins(spark):
     bad = sorted(tuple(r) for r in reports.malformed_vins({"sales_raw": sales, "after_sales_raw": visits}).collect())
     assert bad == [("after_sales_raw", " 1HGCM82633A004352", 1), ("sales_raw", "1HGCM82633A0043I2", 1),
                    ("sales_raw", "1hgcm82633a004352", 1)]
+
+
+def test_owner_change_counts_only_visits_since_the_latest_sale(spark):
+    later = dt.date(2025, 9, 1)
+    sales = sales_rows(spark, [("V1", 1, "M", D, "1"), ("V1", 2, "M", later, "1"), ("V1", None, "M", dt.date(2026, 1, 1), "1"),
+                               ("V2", 5, "M", None, "1"), ("V3", 6, "M", D, "1"), ("V3", 7, "M", D, "1"), (None, 8, "M", D, "1")])
+    visits = visit_rows(spark, [("T1", "V1", 1, D), ("T2", "V1", 9, later), ("T2", "V1", 9, later), ("T3", "V1", 4, dt.date(2025, 9, 5)),
+                                ("T4", "V1", 2, dt.date(2025, 9, 9)), ("T5", "V2", 6, D), ("T6", "V3", 7, D), ("T7", "V2", 7, None),
+                                ("T8", None, 1, D), ("T9", "v1", 1, later), ("T10", "V2", None, later)])
+    got = sorted(tuple(r) for r in reports.owner_change_report(sales, visits).collect())
+    assert got == [("V1", 2, [4, 9], later, dt.date(2025, 9, 5)), ("V2", 5, [6], D, D)]
+
+
+def test_service_type_mix_normalises_codes(spark):
+    types = [(" pm\t", D), ("PM", D), ("PM", D), ("Gr", D), ("P M", D), ("WAR", D), (None, D), ("bp", None)]
+    visits = spark.createDataFrame([("T", "V", 1, "M", d, t, T0) for t, d in types], AFTER_SALES_SCHEMA)
+    got = {(r.periode, r.service_type): (r.visits, r.share) for r in reports.service_type_mix(visits).collect()}
+    assert got == {("2025", "PM"): (3, 0.75), ("2025", "GR"): (1, 0.25), (None, "BP"): (1, 1.0)}
+
+
+def test_canonical_coverage_per_file(spark):
+    header = "id,customer_id,address,city,province,created_at\n"
+    body = header + '1,1,A, jakarta pusat ,DKI Jakarta,\n2,1,B,Jakarta  Pusat,jawa barat,\n3,1,C,,Jawa Timur,\n4,1,D,Bogor,,\n'
+    files = spark.createDataFrame([("a/customer_address_20250801.csv", T0, body), ("b/customer_address_20250801.csv", T0, header),
+                                   ("c/customer_address_20250801.csv", T0, "id,city\n1,Bogor\n")],
+                                  "file_path string, modified_at timestamp_ntz, body string")
+    parsed = landing.with_records(files)
+    got = reports.address_canonical_coverage(landing.parse_address_rows(parsed, T0), landing.rows_read(parsed))
+    assert sorted(tuple(r) for r in got.collect()) == [("a/customer_address_20250801.csv", 4, 0.25, 0.75, 0.25),
+                                                       ("b/customer_address_20250801.csv", 0, None, None, None)]
