@@ -70,6 +70,13 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     return found.select("a", "b")
 
 
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints``, one row per fingerprint, with ``component``, the smallest fingerprint that links reach."""
+    prints = staged(prints, "fingerprints")
+    groups = components(linked_fingerprints(prints, max_distance)).withColumnRenamed("id", "fingerprint")
+    return prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, max_distance: int = MAX_DISTANCE, shingle_words: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (bigint) and ``component_id``.
 
@@ -78,9 +85,7 @@ def near_duplicates(documents: DataFrame, max_distance: int = MAX_DISTANCE, shin
     their fingerprint, so that copies make no pairs. Repeated rows are returned as often as given.
     """
     prints = staged(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    first = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    groups = components(linked_fingerprints(first, max_distance)).withColumnRenamed("id", "fingerprint")
-    reached = first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    reached = _components(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
     lowest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
     owners = staged(reached.join(lowest, "component").select("fingerprint", "component_id"), "fingerprints")
     return prints.join(owners, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -89,11 +94,14 @@ def near_duplicates(documents: DataFrame, max_distance: int = MAX_DISTANCE, shin
 def keep_one(documents: DataFrame, max_distance: int = MAX_DISTANCE, shingle_words: int = 3) -> DataFrame:
     """``documents`` without near-duplicates: of each group, the document with the smallest id stays.
 
-    Of rows that share that id, one stays. The text is shuffled once, to meet the ids that stay; these grow
+    Groups are told apart by their fingerprints, so documents without an id or with a repeated one are lost only to
+    near-duplicates. A document without an id stays if its group has no other; of rows that share the id, one stays.
+    The rows are stored with a number each and shuffled once, to meet the numbers that stay; these grow
     with the documents, so they are never broadcast.
     """
-    groups = near_duplicates(documents, max_distance, shingle_words)
-    keep = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows")), "kept")
-    left = documents.join(keep.hint("merge"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return left.dropDuplicates(["doc_id"]) if keep.where("kept_rows > 1").take(1) else left
+    rows = staged(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.monotonically_increasing_id().alias("number"),
+                                   fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "numbered")
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("lacks_id"), F.col("row.doc_id").alias("doc_id"), "number"))
+    reached = _components(rows.groupBy("fingerprint").agg(first.alias("first")), max_distance)
+    keep = staged(reached.groupBy("component").agg(F.min("first").alias("first")).select("first.number"), "kept")
+    return rows.join(keep.hint("merge"), "number", "left_semi").select("row.*")

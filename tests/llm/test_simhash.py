@@ -61,3 +61,11 @@ def test_one_of_each_group_stays(odd_documents, no_documents):
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and set(ids) == wanted
     assert simhash.keep_one(no_documents).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_other_text(spark):
+    """Made-up documents: four different texts, two without an id and two that share one, and a copy of each."""
+    texts = ["red apples grow on old trees", "the night train leaves at nine", "seven ships sailed past the cape", "copper wires carry the current"]
+    rows = [(None if i < 2 else 7, text) for i, text in enumerate(texts)] * 2
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
