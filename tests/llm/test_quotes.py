@@ -29,3 +29,16 @@ def test_long_conversation_over_many_partitions(spark):
     rows = [(i, i, "u", (f"> line {i - 1}\n\n" if i else "") + f"line {i}") for i in range(300)]
     messages = spark.createDataFrame(rows, "message_id bigint, sent_at bigint, role string, text string")
     assert sorted(r[:4] for r in link_conversations(messages).collect()) == [(0, i, i, i - 1 if i else None) for i in range(300)]
+
+
+def test_equal_messages_are_told_apart_by_what_they_quote(spark):
+    """Made-up mails: two conversations hold the same message, one holds an empty one; one reply quotes only parts."""
+    rows = [(1, "Lunch at noon?"), (2, "> Lunch at noon?\n\nFine with me."), (3, "Can you sign the lease?\n\nIt is on your desk."),
+            (4, "> Can you sign the lease?\n>\n> It is on your desk.\n\nFine with me."),
+            (5, "> > Can you sign the lease?\n> >\n> > It is on your desk.\n>\n> Fine with me.\n\nThank you."),
+            (6, "> > It is on your desk.\n>\n> Fine with me.\n\nWhich desk?"),
+            (7, "> > Lunch at noon?\n>\n> Fine with me.\n\nSee you there."),
+            (8, "> Which desk?"), (9, "> > Which desk?\n>\n\nYou sent an empty mail.")]
+    messages = spark.createDataFrame([(i, i, "u", text) for i, text in rows], "message_id bigint, sent_at bigint, role string, text string")
+    found = {r.message_id: (r.conversation_id, r.reply_to) for r in link_conversations(messages).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (3, 4), 7: (1, 2), 8: (3, 6), 9: (3, 8)}
