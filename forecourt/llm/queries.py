@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import html_text, mixing, mixing_lm, packing, quality_rules, simhash, token_counts, toxicity, vectors
 from forecourt.llm.common import fold, table
+from forecourt.llm.top_k import top_k
 from forecourt.session import shared_scratch
 
 TOKEN_LIMIT = 512
@@ -75,3 +76,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, source_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner products for every fiftieth id."""
+    return top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
