@@ -193,23 +193,29 @@ def _entries(spans: pa.Table) -> pa.Table:
 
 
 def place_turns(turns: DataFrame) -> DataFrame:
-    """The different turns of all conversations with their order, faults and number of copies, stored.
+    """The different turns of all conversations, stored: ``conv_id, turn, role, text, copies, place``.
 
-    ``conv_id, turn, role, text, copies, place, fault``: ``place`` grows with the order in a conversation, which is by turn, then role, then text, nulls
-    first. ``fault`` is blank, duplicate (an earlier turn has the same role and text), truncated (the last character that is not
+    ``place`` is a number of the turn's own and grows with the order in a conversation, which is by turn, then role, then text, nulls first.
+    """
+    keys = ["conv_id", "turn", "role", "text"]
+    rows = turns.groupBy(*keys).agg(F.count("*").alias("copies"))
+    return staged(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()), "turns")
+
+
+def turn_faults(placed: DataFrame) -> DataFrame:
+    """``conv_id, turn, role, copies, place, fault`` of placed turns, stored.
+
+    ``fault`` is blank, duplicate (an earlier turn has the same role and text), truncated (the last character that is not
     white space ends no sentence) or null, whichever comes first.
     """
-    rows = staged(turns.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")), "turns")
-    digest = F.md5("text")
-    repeated = (rows.groupBy(F.col("conv_id").alias("c"), F.col("role").alias("r"), digest.alias("d"))
+    blank = F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    rows = placed.select("conv_id", "turn", "role", "copies", "place", F.md5("text").alias("digest"), blank.alias("blank"),
+                         (~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z")).alias("truncated"))
+    repeated = (rows.where("not blank").groupBy(F.col("conv_id").alias("c"), F.col("role").alias("r"), F.col("digest").alias("d"))
                 .agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    same = F.col("conv_id").eqNullSafe(F.col("c")) & F.col("role").eqNullSafe(F.col("r")) & digest.eqNullSafe(F.col("d"))
-    fault = (F.when(F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "blank")
-             .when(F.struct("turn") > F.col("first"), "duplicate")
-             .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), "truncated"))
-    keys = ["conv_id", "turn", "role", "text"]
-    judged = rows.join(repeated, same, "left").select(*keys, "copies", fault.alias("fault"))
-    return staged(judged.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()), "turns")
+    same = F.col("conv_id").eqNullSafe(F.col("c")) & F.col("role").eqNullSafe(F.col("r")) & F.col("digest").eqNullSafe(F.col("d"))
+    fault = F.when(F.col("blank"), "blank").when(F.struct("turn") > F.col("first"), "duplicate").when(F.col("truncated"), "truncated")
+    return staged(rows.join(repeated, same, "left").select("conv_id", "turn", "role", "copies", "place", fault.alias("fault")), "faults")
 
 
 class Repair(NamedTuple):
@@ -223,18 +229,19 @@ def repair(turns: DataFrame, span: int = 4096) -> Repair:
     """The cheapest repair of every conversation of ``turns`` (``conv_id, turn, role, text``).
 
     Roles go by their first letter. Keeping a turn costs 0, another role 1, deleting it 2, inserting an empty turn 5, and 5 more for a truncated turn
-    that stays. Blank and repeated turns have to go (see :func:`place_turns`). ``audit`` has the first letters of keep, rerole, delete and
+    that stays. Blank and repeated turns have to go (see :func:`turn_faults`). ``audit`` has the first letters of keep, rerole, delete and
     insert in order; of equally cheap repairs the one whose audit sorts first is taken.
 
     ``conversations`` has ``conv_id, gaps`` (missing numbers between the first and the last turn), ``blank, duplicate, truncated, illegal`` (neighbours
     whose roles may not follow each other), ``cost, audit``. Turns without an id form one conversation. A null role is no known one. At most ``span`` different turns are dealt with as one piece.
     """
     placed = place_turns(turns.select("conv_id", "turn", "role", "text"))
+    judged = turn_faults(placed)
     initial = F.coalesce(F.substring("role", 1, 1), F.lit(""))
     role = F.when(initial == "s", SYSTEM).when(initial == "u", USER).when(initial == "a", ASSISTANT).otherwise(0)
     fault = F.when(F.col("fault") == "truncated", TRUNCATED).when(F.col("fault").isNotNull(), USELESS).otherwise(SOUND)
     # A span is named by its first place.
-    spans = staged(placed.groupBy("conv_id", F.floor(F.col("place") / span).alias("part")).agg(
+    spans = staged(judged.groupBy("conv_id", F.floor(F.col("place") / span).alias("part")).agg(
         F.min("place").alias("span"), F.sort_array(F.collect_list(F.struct("place", (4 * fault + role).cast("int").alias("code"), "copies"))).cast(_CODES).alias("rows")), "spans")
 
     # Conversations of several spans: first what each span costs, then the prices after it, then the state before it.
@@ -264,7 +271,7 @@ def repair(turns: DataFrame, span: int = 4096) -> Repair:
     of = lambda fault: F.coalesce(F.sum(F.when(F.col("fault") == fault, F.col("copies"))), F.lit(0)).alias(fault)
     again = F.sum(F.when(F.col("fault").isNull() | (F.col("fault") != "blank"), F.col("copies") - 1).otherwise(0))
     first = F.count_if(F.col("fault") == "duplicate")
-    faults = placed.groupBy("conv_id").agg(
+    faults = judged.groupBy("conv_id").agg(
         F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
         of("blank"), (first + again).alias("duplicate"), F.count_if(F.col("fault") == "truncated").alias("truncated"))
     conversations = faults.join(audits, F.col("conv_id").eqNullSafe(F.col("id"))).select(
