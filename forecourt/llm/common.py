@@ -74,11 +74,11 @@ def components(links: DataFrame) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """Documents with a 0/1 ``label``, at most ``size`` of each class, as ``(doc_id, text, label)``.
 
-    The choice follows a hash of the id, so reruns agree. Only the chosen ids are broadcast, whose
+    An id with both labels counts as 1. The choice follows a hash of the id, so reruns agree. Only the chosen ids are broadcast, whose
     number ``size`` bounds; the documents are not shuffled.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
-    known = known.dropDuplicates(["doc_id"])
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = None
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
