@@ -30,10 +30,10 @@ def local_session(app_name: str = "forecourt", cores: int | str = "*", shuffle_p
     return spark
 
 
-def shared_scratch(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """The folder ``parts`` under the cluster's shared checkpoint directory, the same in every run.
 
-    Staged tables and streaming progress must live on storage every executor can reach,
+    Tables and streaming progress must live on storage every executor can reach,
     so the folder comes from ``spark.checkpoint.dir`` (set by the cluster). Only a local session,
     whose executors share the driver's disk, may do without and uses ``spark.sql.warehouse.dir``.
     """
@@ -42,5 +42,9 @@ def shared_scratch(spark: SparkSession, *parts: str) -> str:
         if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
-    root = root.rstrip("/")
-    return "/".join([root, "forecourt", *parts, uuid.uuid4().hex])
+    return "/".join([root.rstrip("/"), "forecourt", *parts])
+
+
+def shared_scratch(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for one run, see :func:`shared_folder`."""
+    return shared_folder(spark, *parts, uuid.uuid4().hex)
