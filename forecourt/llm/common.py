@@ -42,7 +42,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until no link changes: every node hands its larger neighbours to its
     smallest one, then every node hands its smaller neighbours to the smallest. Each step needs
     only a minimum for each node, joined back to its links, so that a node with very many links
-    is summed before the shuffle and its join can be split.
+    is summed before the shuffle and its join can be split (with plain equality Spark would keep the sums where they are
+    and could not split it).
     """
     edges = staged(
         links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
@@ -51,11 +52,11 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("near")).union(
             edges.select(F.col("lo").alias("node"), F.col("hi").alias("near")))
         lowest = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("low"))
-        large = (both.where("near > node").join(lowest, "node")
+        large = (both.where("near > node").join(lowest.withColumnRenamed("node", "of"), F.col("node").eqNullSafe(F.col("of")))
                  .select(F.col("near").alias("hi"), F.col("low").alias("lo")).distinct())
         large = staged(large, "links")
         lowest = large.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"))
-        joined = large.join(lowest, large["hi"] == lowest["node"])
+        joined = large.join(lowest, F.col("hi").eqNullSafe(F.col("node")))
         small = (joined.select("hi", F.col("low").alias("lo"))
                  .union(joined.where("lo > low").select(F.col("lo").alias("hi"), F.col("low").alias("lo")))
                  .distinct())

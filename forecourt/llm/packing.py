@@ -1,8 +1,8 @@
 """Best-fit packing of token sequences by residual merging.
 
-Every partition first packs its own documents best-fit. Sequences that are nearly full are done. The
-others become items themselves: partitions of them are merged, a few into one, and packed again, up
-a tree, until one partition is left or merging fills no more.
+Pieces of documents are dealt evenly over partitions, whatever the order of the table, and each partition packs its own best-fit.
+Sequences that are nearly full are done. The others become items themselves: they are dealt over fewer partitions and packed again, up
+a tree, until one partition is left or no two of them fit together.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
     A document is its ids and ``end_id``; null text is empty. Only a document longer than ``capacity`` is cut, into
     full pieces after a first one that takes the remainder. Returns ``doc_id, piece, start, length,
     ids_crc32, sequence_id, offset``: the piece's number from 0, its first id's place in the document, its
-    number of ids, their CRC-32 as little-endian 32-bit numbers, and where it lies.
+    number of ids, their CRC-32 as little-endian 32-bit numbers, and where it lies. Repeated rows are documents of their
+own. Of sequences with equal room any may take a piece.
     """
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
                    pa.array(length), pa.array(crc), pa.array(np.zeros_like(start))]
         each = pa.ListArray.from_arrays(pa.array(np.arange(len(length) + 1, dtype=np.int32)),
                                         pa.StructArray.from_arrays(columns, fields=list(PIECE)))
-        yield _packed(length, each, capacity)
+        yield pa.record_batch([pa.array(length), each], names=["load", "pieces"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if len(b)]
@@ -110,19 +111,15 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int
             yield _packed(bins["load"].to_numpy(), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), flat), capacity)
 
     full = F.col("load") >= capacity * (1 - NEARLY_FULL)
-    packed = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(from_texts, BINS), "sequences")
-    done = packed.where(full)
-    while True:
-        rest = packed.where(~full)
-        count = rest.count()
-        tasks = max(1, -(-count // MERGED))
-        if count < 2:
-            break
-        packed = staged(rest.coalesce(tasks).mapInArrow(again, BINS), "sequences")
-        done = done.union(packed.where(full))
-        left = packed.where(~full).count()
-        if tasks == 1 or left > 0.98 * count:
-            rest = packed.where(~full)
+    packed = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(from_texts, BINS), "pieces")
+    done, rest = packed.where(full), packed.where(~full)
+    count = rest.count()
+    while count > 1:
+        tasks = -(-count // MERGED)
+        packed = staged(rest.repartition(tasks).mapInArrow(again, BINS), "sequences")
+        done, rest = done.union(packed.where(full)), packed.where(~full)
+        before, count = count, rest.count()
+        if tasks == 1 or count == before:
             break
     # The tables are stored, so that the numbers are the same whenever a part is read again.
     numbered = done.union(rest).select(F.monotonically_increasing_id().alias("sequence_id"), "pieces")

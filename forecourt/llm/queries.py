@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import html_text, mixing, mixing_lm, packing, quality_rules, simhash, token_counts, toxicity, vectors
 from forecourt.llm.common import fold, table
 from forecourt.llm.top_k import top_k
-from forecourt.session import shared_scratch
+from forecourt.session import shared_folder
 
 TOKEN_LIMIT = 512
 
@@ -20,8 +20,8 @@ def _tokenizer() -> str:
 
 
 def token_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it is over the limit."""
-    counts = token_counts.count_tokens(table(spark, source_dir, "documents"), _tokenizer(), shared_scratch(spark, "token_counts"))
+    """Tokens of every document, and whether it is over the limit. Later runs count only texts that are new."""
+    counts = token_counts.count_tokens(table(spark, source_dir, "documents"), _tokenizer(), shared_folder(spark, "token_cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

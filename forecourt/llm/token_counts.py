@@ -64,6 +64,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str,
     misses = texts.join(known, "digest", "left_anti").groupBy("digest").agg(F.first("content").alias("content"))
     misses.select("digest", version.alias("tokenizer"), lengths("content").alias("n_tokens")).write.mode("append").parquet(cache)
 
-    counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy(F.col("digest").alias("of")).agg(F.max("n_tokens").alias("n_tokens"))
     return (documents.select("doc_id", F.octet_length(content).cast("long").alias("n_bytes"), digest.alias("digest"))
-            .join(counts, "digest").select("doc_id", "n_bytes", "n_tokens"))
+            # Null-safe, so that Spark can split the rows of a text with very many copies.
+            .join(counts, F.col("digest").eqNullSafe(F.col("of"))).select("doc_id", "n_bytes", "n_tokens"))

@@ -1,7 +1,7 @@
 """Near-duplicate vectors: spherical k-means cells, compared in blocks.
 
-Each vector lies in the cell of its nearest centre and visits those that are nearly as near, so that
-close vectors meet although a border runs between them. A cell's own vectors are compared with all that are
+Each vector lies in the cell of its nearest centre and visits those that are nearly as near, so that of two
+close vectors on either side of a border at least one visits the other's cell. A cell's own vectors are compared with all that are
 in it, as products of blocks of bounded size, however many vectors a cell holds.
 """
 
@@ -59,15 +59,15 @@ def usable(embedding: Column) -> Column:
                       & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, margin: float = 0.25, sample: int = 20_000) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_000) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors of one length are linked if their cosine is at least ``threshold``. ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the smallest ``vec_id`` that links reach, and ``kept`` marks that one. Vectors that
     are not ``usable`` link with nothing. Equal vectors are compared once and count as often as given.
 
-    A vector visits the cells whose centre's cosine is at most ``margin`` below that of its own.
-    A larger margin misses fewer links across borders and compares more. The centres come from at
+    No link is missed. Let x be at home at the centre g and y at h. Then x (g - h) and y (h - g) are not negative, and their sum (x - y) (g - h)
+    is at most |x - y| |g - h|. So one of them is at most half of that, and its vector visits the other's cell. The centres come from at
     most ``sample`` vectors, and their number is the square root of the number of different vectors, at most a tenth
     of the sample.
     """
@@ -79,7 +79,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, margin: float =
     found = None
     for size in dimensions:
         part = unique.where(F.size("embedding") == size)
-        links = _links(part, threshold, margin, sample)
+        links = _links(part, threshold, sample)
         found = links if found is None else found.union(links)
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if found is None:
@@ -95,19 +95,22 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, margin: float =
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(unique: DataFrame, threshold: float, margin: float, sample: int) -> DataFrame:
+def _links(unique: DataFrame, threshold: float, sample: int) -> DataFrame:
     """Rows ``(a, null, n)``, parts of the number of links of a, and links ``(a, b, 0)`` that connect what is linked."""
     count = unique.count()
     taken = unique.orderBy("node").limit(sample).select("embedding").toArrow()
     grid = centres(_matrix(taken["embedding"]), max(1, min(int(count**0.5), len(taken) // 10)))
 
+    # How much nearer a vector may be to its own centre than to another and still visit that; a little more covers rounding.
+    reach = np.sqrt(max(2 - 2 * threshold, 0) * np.maximum(2 - 2 * grid @ grid.T, 0)) / 2 + 1e-9
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 4096):
                 part = batch.slice(start, 4096)
                 near = _matrix(part["embedding"]) @ grid.T
                 home = near.argmax(axis=1)
-                row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - margin)
+                row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - reach[home])
                 ends = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
                 visits = pa.ListArray.from_arrays(pa.array(ends), pa.array(cell.astype(np.int32)))
                 yield pa.record_batch([part["node"], part["copies"], part["embedding"], pa.array(home.astype(np.int32)), visits],

@@ -7,7 +7,9 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from forecourt.llm import packing
 from forecourt.llm.packing import best_fit, pack
 from forecourt.llm.token_counts import count_tokens, read_cache
 from forecourt.llm.tokens import encoder
@@ -70,6 +72,15 @@ def test_packing_keeps_every_token_once(tokenizer, plain, odd_documents):
     assert len(sequences) <= total / 64 + 3
 
 
+def test_a_sorted_table_packs_as_well_as_a_mixed_one(spark, tokenizer, monkeypatch):
+    """Documents of 600 tokens lie apart from those of 400, and several tasks pack them."""
+    monkeypatch.setattr(packing, "MERGED", 600)
+    rows = spark.range(2000, numPartitions=4).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" the"), F.when(F.col("id") < 1000, 599).otherwise(399)).alias("text"))
+    found = pack(rows, tokenizer)
+    assert {r.length for r in found.select("length").distinct().collect()} == {600, 400}
+    assert found.select("sequence_id").distinct().count() <= 1010
+
+
 def test_best_fit_fills_bins():
     loads = np.random.default_rng(1).integers(1, 1025, 3000)
     bins = best_fit(loads, 1024)

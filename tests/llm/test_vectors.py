@@ -25,14 +25,21 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch):
         if (now == label).all():
             break
         label = now
-    recall = sum(found[i].n_links for i in range(len(unit))) / (close.sum() - len(unit))
-    assert 0.99 <= recall <= 1
-    assert all(found[i].n_links <= close[i].sum() - 1 for i in range(len(unit)))
-    assert np.mean([found[i].component_id == label[i] for i in range(len(unit))]) > 0.99
+    assert [found[i].n_links for i in range(len(unit))] == (close.sum(axis=1) - 1).tolist()
+    assert [found[i].component_id for i in range(len(unit))] == label.tolist()
     for i in range(len(odd)):
         assert found[10_000 + i][1:] == (0, 10_000 + i, True)
 
 
+def test_a_pair_midway_between_centres(spark, monkeypatch):
+    """Two vectors of cosine 0.9, each a little nearer to another of two orthogonal centres."""
+    monkeypatch.setattr(vectors, "centres", lambda *args: np.eye(2))
+    half = np.arccos(0.9001) / 2
+    pair = [[float(np.cos(np.pi / 4 + turn)), float(np.sin(np.pi / 4 + turn))] for turn in (-half, half)]
+    found = vectors.near_duplicates(spark.createDataFrame(list(enumerate(pair)), "vec_id bigint, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([(1, None)], "vec_id bigint, embedding array<float>")).collect() == [(1, 0, 1, True)]
