@@ -18,7 +18,7 @@ from forecourt import rules
 from forecourt.functions import parse_date_lenient, title_case
 from forecourt.operators import clean, constraints, history, marts, profile, reports
 from forecourt.plans import refresh
-from forecourt.plans.ingest import TARGET, ingest_addresses
+from forecourt.plans.ingest import ingest_addresses, ingest_day, read_history, store_history
 from forecourt.plans.raw import read_raw
 from forecourt.plans.refresh import count_tables, store_mart
 from forecourt.sources import landing
@@ -248,7 +248,7 @@ def malformed_vins(spark: SparkSession, source_dir: str) -> DataFrame:
 def repair_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repaired customer_addresses_raw, stored over a warehouse copy of the table and returned."""
     wh = _seeded_warehouse(spark, source_dir)
-    return wh.replace("customer_addresses_raw", history.repair_address_history(wh.read("customer_addresses_raw")))
+    return store_history(wh, history.repair_address_history(read_history(wh)))
 
 
 def double_loaded_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def latest_address_per_record(spark: SparkSession, source_dir: str) -> DataFrame
 def _seeded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A fresh warehouse whose customer_addresses_raw starts as the source folder's table."""
     wh = Warehouse.scratch(spark)
-    wh.adopt(TARGET, f"{source_dir}/customer_addresses_raw.parquet")
+    store_history(wh, _raw(spark, source_dir, "customer_addresses_raw"))
     return wh
 
 
@@ -285,11 +285,11 @@ def ingest_address_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_addresses(wh, _raw(spark, source_dir, "address_files"), now=RUN_CLOCK).appended
 
 
-def ingest_address_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows appended by landing the most recent export day from every branch folder."""
+def ingest_address_day(spark: SparkSession, source_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Rows appended by landing one day's exports from every branch folder, by default those of the most recent day."""
     files = _raw(spark, source_dir, "address_files")
     wh = _seeded_warehouse(spark, source_dir)
-    return ingest_addresses(wh, files, now=RUN_CLOCK, day=latest_export_day(files)).appended
+    return ingest_day(wh, files, day or latest_export_day(files), now=RUN_CLOCK).appended
 
 
 def ingest_address_plain_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ them, cleans the rows, and appends to the warehouse table ``customer_addresses_r
 rows whose loaded-record key is new. The key is ``(id, source_file)``, or every column
 but ``ingested_at`` for a null id, so rerunning over the same files appends nothing.
 
+The table is partitioned by the month of the export. Since a record's key names its file, a run reads only the
+history of the months that its own files belong to.
+
 The run works in stages that are each written once to the warehouse's staging area: the
 split files (so the CSV helper runs once per file), then the new rows and the per-file
 report (so both are fixed before the append changes the target).
@@ -15,8 +18,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt.operators.history import ADDRESS_COLUMNS, record_key
 from forecourt.operators.quality import null_safe_on
@@ -24,6 +28,7 @@ from forecourt.sources import landing
 from forecourt.sources.tables import Warehouse
 
 TARGET = "customer_addresses_raw"
+MONTH = "export_month"
 
 
 @dataclass
@@ -43,6 +48,36 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return (now or dt.datetime.now()).replace(microsecond=0)
 
 
+def export_month(source_file: Column) -> Column:
+    """``yyyyMM`` of a daily export's name; ``other`` if the name has no day."""
+    month = F.regexp_extract(source_file, r"_([0-9]{6})[0-9]{2}", 1)
+    return F.when(month != "", month).otherwise("other")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    # Rebalancing gives each month few files and still splits a large month.
+    return rows.withColumn(MONTH, export_month(F.col("source_file"))).hint("rebalance", MONTH)
+
+
+def _create(wh: Warehouse, target: str) -> None:
+    wh.create_partitioned(target, StructType([*landing.ADDRESS_SCHEMA, StructField(MONTH, StringType())]), [MONTH])
+
+
+def store_history(wh: Warehouse, rows: DataFrame, target: str = TARGET) -> DataFrame:
+    """Store address rows in place of what ``wh`` holds for their months; returns the whole history."""
+    _create(wh, target)
+    wh.replace_partitions(target, _by_month(rows))
+    return read_history(wh, target)
+
+
+def read_history(wh: Warehouse, target: str = TARGET, months: list[str] | None = None) -> DataFrame:
+    """The landed address rows, optionally only those of some months' exports; empty if nothing has landed."""
+    if not wh.exists(target):
+        return wh.spark.createDataFrame([], landing.ADDRESS_SCHEMA)
+    rows = wh.read(target)
+    return (rows if months is None else rows.where(F.col(MONTH).isin(months))).select(*ADDRESS_COLUMNS)
+
+
 def new_rows(rows: DataFrame, target: DataFrame) -> DataFrame:
     """One row per loaded-record key of ``rows`` that ``target`` does not hold yet.
 
@@ -89,8 +124,8 @@ def ingest_addresses(wh: Warehouse, files: DataFrame, now: dt.datetime | None =
     rows = landing.parse_address_rows(parsed, now)
     read = landing.rows_read(parsed)
     if skip_loaded:
-        current = wh.read(target, landing.ADDRESS_SCHEMA)
-        fresh = wh.stage("address_batch", new_rows(rows, current))
+        months = [r[0] for r in parsed.select(export_month(F.col("source_file"))).distinct().collect()]
+        fresh = wh.stage("address_batch", new_rows(rows, read_history(wh, target, months)))
         report = wh.stage("ingest_report", ingest_report(read, fresh))
     else:
         fresh = wh.stage("address_batch", rows.withColumn("owner", F.col("file_path")))
@@ -99,5 +134,11 @@ def ingest_addresses(wh: Warehouse, files: DataFrame, now: dt.datetime | None =
                                                        F.lit(0).cast("bigint").alias("rows_skipped")))
     appended = fresh.select(*ADDRESS_COLUMNS)
     if write:
-        wh.append(target, appended)
+        _create(wh, target)
+        wh.append(target, _by_month(appended))
     return IngestResult(appended=appended, rejected=rejected, report=report.orderBy("file_path"))
+
+
+def ingest_day(wh: Warehouse, files: DataFrame, day: dt.date | None = None, now: dt.datetime | None = None) -> IngestResult:
+    """Land the exports of one day, by default today, see :func:`ingest_addresses`."""
+    return ingest_addresses(wh, files, now=now, day=day or _now(now).date())

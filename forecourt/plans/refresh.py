@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import clean, constraints, marts
 from forecourt.operators.constraints import Rule
+from forecourt.plans.ingest import ingest_addresses, read_history
 from forecourt.sources.tables import Warehouse
 
 CLEAN_TABLES = ("customers_clean", "sales_clean", "after_sales_clean", "customer_addresses_clean")
@@ -25,6 +26,11 @@ def count_tables(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("__o").drop("__o")
 
 
+def stored_rows(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """``table_name, rows`` of tables just stored, as counted while they were written."""
+    return wh.spark.createDataFrame([(name, wh.rows[name]) for name in names], "table_name string, rows bigint")
+
+
 def stage_mart(wh: Warehouse, name: str, mart: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Compute a mart and check it against its declared rules, without touching the stored one.
 
@@ -75,12 +81,11 @@ def refresh_warehouse(wh: Warehouse, address_files: DataFrame, customers_raw: Da
     marts are built, and only when all six are complete do they replace the stored ones, together. Rerunning with the same input appends nothing and
     stores the same rows.
     """
-    from forecourt.plans.ingest import ingest_addresses
     ingest_addresses(wh, address_files, now=now)
-    tables = stage_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, wh.read("customer_addresses_raw"))
+    tables = stage_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, read_history(wh))
     stage_marts(wh, tables, now)
     wh.publish(*CLEAN_TABLES, *MART_TABLES, *(f"{name}_rejects" for name in MART_TABLES))
-    return count_tables([(n, wh.read(n)) for n in CLEAN_TABLES + MART_TABLES])
+    return stored_rows(wh, CLEAN_TABLES + MART_TABLES)
 
 
 def refresh_python_clean(wh: Warehouse, customers_raw: DataFrame, sales_raw: DataFrame, after_sales_raw: DataFrame,
@@ -88,4 +93,4 @@ def refresh_python_clean(wh: Warehouse, customers_raw: DataFrame, sales_raw: Dat
     """Rebuild and store the four clean tables with the alternative script rules."""
     stage_clean_tables(wh, customers_raw, sales_raw, after_sales_raw, addresses_raw, profile="python")
     wh.publish(*CLEAN_TABLES)
-    return count_tables([(n, wh.read(n)) for n in CLEAN_TABLES])
+    return stored_rows(wh, CLEAN_TABLES)

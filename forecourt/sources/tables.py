@@ -1,130 +1,103 @@
-"""Warehouse tables stored as Parquet folders.
+"""Warehouse tables in Spark's catalogue, stored as Parquet.
 
-Every write goes to a new folder. Which folders make up which table is stated in a small list beside
-them, which is replaced last and at once. So a write that fails leaves every stored table as it was, several tables change
-together, and a table can be rebuilt from itself.
+A table that is replaced is first written whole to a new folder; then its catalogue entry moves there. So a write that
+fails leaves the stored table as it was, and a table can be rebuilt from itself. Tables that grow or change part by
+part are partitioned; only the partitions that new rows belong to are written.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.session import shared_scratch
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 class Warehouse:
-    """A folder of Parquet tables addressed by name.
+    """The tables of one database of the catalogue.
 
-    Old versions of a table stay until someone who knows that no job reads them removes them. A
-    folder ``<root>/<name>`` that no list mentions is read as it is.
+    Earlier versions of a replaced table stay in the database's folder until someone who knows that no job reads them removes them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._stored: dict[str, list[str]] = {}
+    def __init__(self, spark: SparkSession, database: str, folder: str | None = None):
+        """Use ``database``, which is created in ``folder`` if it does not exist."""
+        self.spark, self.database = spark, database
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE {database}" + (f" LOCATION '{folder}'" if folder else ""))
+        self.folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        #: Rows of each table as last staged, counted while they were written.
+        self.rows: dict[str, int] = {}
+        self._staged: dict[str, tuple[str, StructType]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
-        """A fresh warehouse under the cluster's shared checkpoint folder."""
-        return cls(spark, shared_scratch(spark, purpose))
-
-    def _lists(self) -> list[int]:
-        fs, folder = _fs_path(self.spark, f"{self.root}/_tables")
-        if not fs.exists(folder):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def _current(self) -> dict[str, list[str]]:
-        numbers = self._lists()
-        if not numbers:
-            return {}
-        return json.loads(self.spark.read.text(f"{self.root}/_tables/{numbers[-1]}", wholetext=True).first()[0])
-
-    def switch(self, tables: dict[str, list[str]]) -> None:
-        """Make each table consist of the given folders, all in one step.
-
-        Fails, and changes nothing, if another writer switched tables meanwhile.
-        """
-        after = (self._lists() or [0])[-1] + 1
-        text = json.dumps(self._current() | tables)
-        fs, draft = _fs_path(self.spark, f"{self.root}/_tables/.draft-{uuid.uuid4().hex}")
-        out = fs.create(draft)
-        out.write(bytearray(text.encode()))
-        out.close()
-        final = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_tables/{after}")
-        if fs.exists(final) or not fs.rename(draft, final):
-            raise RuntimeError(f"another writer changed the tables of {self.root}; run again")
-
-    def path(self, name: str) -> str:
-        """The folder for a table that a streaming job versions by itself."""
-        return f"{self.root}/{name}"
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up a table; none if it is not stored."""
-        known = self._current().get(name)
-        if known is None:
-            plain = self.path(name)
-            return [plain] if path_exists(self.spark, plain) else []
-        return known
+        """A new, empty warehouse under the cluster's shared checkpoint folder."""
+        return cls(spark, f"{purpose}_{uuid.uuid4().hex}", shared_scratch(spark, purpose))
+
+    def table(self, name: str) -> str:
+        """The full name of a table, for use in SQL."""
+        return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return bool(self.folders(name))
+        return self.spark.catalog.tableExists(self.table(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a stored table; with ``schema``, a missing table reads as empty."""
-        folders = self.folders(name)
-        if not folders and schema is not None:
+        if schema is not None and not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(folders or [self.path(name)]))
+        return self.spark.table(self.table(name))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` to a new folder and return it read back (a lineage cut).
 
         The stored table ``name`` stays as it is until :meth:`publish`.
         """
-        path = f"{self.root}/_data/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        self._stored[name] = [path]
-        return self.spark.read.parquet(path)
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        self.rows[name], self._staged[name] = counted.get["rows"], (path, df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, *names: str) -> None:
+        """Let what was last staged under each name become the stored table.
 
-    def publish(self, *names: str) -> dict[str, DataFrame]:
-        """Let what was last staged under each name become the stored table, all in one step."""
-        self.switch({name: self._stored[name] for name in names})
-        return {name: self.spark.read.parquet(*self._stored[name]) for name in names}
+        Nothing is written or read here: only the catalogue entries change, one after the other.
+        """
+        for name in names:
+            path, schema = self._staged[name]
+            if self.exists(name) and self.read(name).schema != schema:
+                self.spark.sql(f"DROP TABLE {self.table(name)}")
+            if self.exists(name):
+                self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
+            else:
+                self.spark.catalog.createTable(self.table(name), path=path, source="parquet", schema=schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table."""
         self.stage(name, df)
-        return self.publish(name)[name]
+        self.publish(name)
+        return self.read(name)
 
-    def adopt(self, name: str, path: str) -> None:
-        """Let table ``name`` start with the Parquet data in ``path``, which is read in place and never written to."""
-        self.switch({name: [path]})
+    def create_partitioned(self, name: str, schema: StructType, by: Sequence[str]) -> None:
+        """Create an empty table partitioned by the columns ``by``, unless it exists."""
+        if not self.exists(name):
+            empty = self.spark.createDataFrame([], schema)
+            empty.write.format("parquet").option("partitionOverwriteMode", "dynamic").partitionBy(*by).saveAsTable(self.table(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append the rows of ``df`` to table ``name`` (created when missing)."""
-        before = self.folders(name)
-        self.stage(name, df)
-        self.switch({name: before + self._stored[name]})
-
-    def count(self, name: str) -> int:
-        return self.read(name).count() if self.exists(name) else 0
+        """Append the rows of ``df`` to table ``name``, matching columns by name."""
+        df.select(*self.read(name).columns).write.insertInto(self.table(name))
+
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions of table ``name`` that ``df`` has rows for; the others stay untouched."""
+        df.select(*self.read(name).columns).write.insertInto(self.table(name), overwrite=True)
+
+    def drop_partitions(self, name: str, column: str, values: Iterable[str | None]) -> None:
+        """Remove the rows of table ``name`` whose partition column ``column`` has one of ``values``."""
+        for value in values:
+            text = "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self.spark.sql(f"ALTER TABLE {self.table(name)} DROP IF EXISTS PARTITION ({column} = {text})")

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: schemas, file sources and versioned small tables."""
+"""Shared pieces of the streaming jobs: schemas and file sources."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ AFTER_SALES_SCHEMA = T.StructType([
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``source_dir``, each file read once."""
+    """A stream of the Parquet files landing in ``source_dir`` (a folder or a pattern), each file read once."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -39,38 +39,3 @@ def run_to_completion(writer, checkpoint_dir: str):
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-class VersionedTable:
-    """A small table rewritten once per micro-batch, as folders ``v=<batch id>``.
-
-    Writing version ``b`` from version ``< b`` makes a replayed micro-batch rewrite the same
-    version with the same rows, so a restart neither loses nor doubles an update. Meant for
-    aggregate-sized tables (marts), not for raw data.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, below: int | None = None) -> DataFrame:
-        """The latest complete version (before ``below`` when given); empty when none."""
-        versions = [v for v in self._versions() if below is None or v < below]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")

@@ -1,113 +1,42 @@
-"""Keeping both marts current as records arrive, instead of rebuilding them.
-
-Each mart is stored as a :class:`~forecourt.streaming.common.VersionedTable`, rewritten per
-micro-batch from the previous version plus that batch's changes.
-"""
+"""Keeping both marts current as records arrive, instead of rebuilding them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from forecourt import rules
-from forecourt.functions import parse_amount, period, price_class
-from forecourt.operators.marts import finish_activity
+from forecourt.functions import period
+from forecourt.operators.marts import SALES_SUMMARY_ORDER, finish_activity
 from forecourt.operators.quality import flag_orphans, null_safe_on
-from forecourt.streaming.common import (AFTER_SALES_SCHEMA, SALES_SCHEMA, VersionedTable, file_stream,
-                                        run_to_completion)
-
-SUMMARY_STATE_SCHEMA = T.StructType([
-    T.StructField("periode", T.StringType()), T.StructField("class", T.StringType()),
-    T.StructField("model", T.StringType()), T.StructField("sales", T.LongType()),
-    T.StructField("priced", T.LongType()), T.StructField("total", T.LongType()),
-])
+from forecourt.plans.months import SUMMARY, one_of, store_months, summarise
+from forecourt.sources.tables import Warehouse
+from forecourt.streaming.common import AFTER_SALES_SCHEMA, SALES_SCHEMA, file_stream, run_to_completion
 
+ARRIVED = "sales_arrived"
+COUNTS = "activity_counts"
 ACTIVITY_KEYS = ("periode", "vin", "customer_name", "address", "city", "province")
-ACTIVITY_STATE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ACTIVITY_KEYS] + [T.StructField("count_service", T.LongType())])
-
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("invoice_date", T.DateType()), T.StructField("model", T.StringType()),
-    T.StructField("price", T.StringType()), T.StructField("d_sales", T.LongType()),
-])
-_GROUP_STATE_SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("single_price", T.StringType())])
-
-
-def _duplicate_group_updater():
-    # Built as a closure so that it is shipped to Python workers by value.
-    import pandas as pd
-
-    def update(key, batches, state):
-        _, model, invoice_date = key
-        n0, p0 = state.get if state.exists else (0, None)
-        n, last = n0, None
-        for pdf in batches:
-            if len(pdf):
-                n += len(pdf)
-                last = pdf["price"].iloc[-1]
-        single = (p0 if n0 == 1 else last) if n == 1 else None
-        out = []
-        if n0 == 1 and n != 1:
-            out.append((invoice_date, model, p0, -1))
-        if n == 1 and n0 != 1:
-            out.append((invoice_date, model, single, 1))
-        state.update((n, single))
-        yield pd.DataFrame(out, columns=["invoice_date", "model", "price", "d_sales"])
-
-    return update
-
-
-def summary_changes(sales: DataFrame) -> DataFrame:
-    """Per arriving sales rows, the signed changes they make to the summary's contributions.
-
-    State per (customer_id, model, invoice_date) group is its row count and, while it has a
-    single row, that row's price. A sale counts in the summary only while its group has one
-    row: the first row adds it (+1); a second row retracts it (-1); further rows change
-    nothing. Prices travel as text so that no value loses precision in Python.
-    """
-    parsed = sales.select(*rules.DUPLICATE_KEYS,
-                          parse_amount("price", rules.GROUP_CHARS_SQL).cast("string").alias("price"))
-    return (parsed.groupBy(*rules.DUPLICATE_KEYS)
-            .applyInPandasWithState(_duplicate_group_updater(), _DELTA_SCHEMA, _GROUP_STATE_SCHEMA,
-                                    "append", "NoTimeout"))
-
-
-def merge_summary_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add a batch of signed changes to the stored summary state; groups left empty vanish."""
-    price = F.col("price").cast("bigint")
-    delta = changes.select(
-        period("invoice_date", "month").alias("periode"), price_class(price).alias("class"), "model",
-        F.col("d_sales").alias("sales"),
-        F.when(price.isNotNull(), F.col("d_sales")).otherwise(F.lit(0)).cast("bigint").alias("priced"),
-        (price * F.col("d_sales")).alias("total"))
-    return (old.unionByName(delta).groupBy("periode", "class", "model")
-            .agg(F.sum("sales").alias("sales"), F.sum("priced").alias("priced"), F.sum("total").alias("total"))
-            .where(F.col("sales") > 0))
-
-
-def summary_from_state(state: DataFrame) -> DataFrame:
-    """The mart rows of a stored summary state, in report order."""
-    return (state.select("periode", "class", "model",
-                         F.when(F.col("priced") > 0, F.col("total")).alias("total"))
-            .orderBy("periode", "class", "model"))
-
-
-def sales_summary_incremental(spark: SparkSession, sales_dir: str, mart_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep dm_sales_summary current as sales rows land in ``sales_dir``.
-
-    Returns the summary after the stream has caught up; a restart from ``checkpoint_dir``
-    continues from the saved group state and the stored version of the mart.
+
+
+def sales_summary_incremental(wh: Warehouse, sales_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep dm_sales_summary of ``wh`` current as sales rows land in ``sales_dir``.
+
+    Each micro-batch is stored by invoice month. Then only the months it touched are summed up again and replaced. A replayed
+    batch replaces its own rows, so a restart from ``checkpoint_dir`` neither loses nor doubles a sale. Returns the
+    summary after the stream has caught up.
     """
-    table = VersionedTable(spark, mart_dir, SUMMARY_STATE_SCHEMA)
+    wh.create_partitioned(ARRIVED, StructType([*SALES_SCHEMA, StructField("periode", StringType()), StructField("batch", LongType())]), ["periode", "batch"])
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, merge_summary_changes(table.read(below=batch_id), changes))
+    def merge(arrived: DataFrame, batch_id: int) -> None:
+        rows = arrived.withColumn("periode", period("invoice_date", "month")).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        wh.replace_partitions(ARRIVED, rows.hint("rebalance", "periode"))
+        months = [r[0] for r in wh.read(ARRIVED).where(F.col("batch") == batch_id).select("periode").distinct().collect()]
+        sales = wh.read(ARRIVED).where(one_of(F.col("periode"), months))
+        store_months(wh, summarise(sales.select(*SALES_SCHEMA.names)), months)
 
-    stream = file_stream(spark, sales_dir, SALES_SCHEMA, max_files_per_trigger)
-    run_to_completion(summary_changes(stream).writeStream.outputMode("append").foreachBatch(merge), checkpoint_dir)
-    return summary_from_state(table.read())
+    stream = file_stream(wh.spark, sales_dir, SALES_SCHEMA, max_files_per_trigger)
+    run_to_completion(stream.writeStream.foreachBatch(merge), checkpoint_dir)
+    return wh.read(SUMMARY).select(*SALES_SUMMARY_ORDER, "total").orderBy(*SALES_SUMMARY_ORDER)
 
 
 def activity_counts(visits: DataFrame, sales_raw: DataFrame, customers_clean: DataFrame,
@@ -122,28 +51,27 @@ def activity_counts(visits: DataFrame, sales_raw: DataFrame, customers_clean: Da
     return joined.groupBy(*ACTIVITY_KEYS).agg(F.count("service_ticket").alias("count_service"))
 
 
-def merge_activity_updates(old: DataFrame, updated: DataFrame) -> DataFrame:
-    """Replace the stored groups that a batch updated with their new counts."""
-    kept = old.join(updated, null_safe_on(old, updated, ACTIVITY_KEYS), "left_anti")
-    return kept.unionByName(updated.select(*ACTIVITY_STATE_SCHEMA.fieldNames()))
-
-
-def aftersales_activity_incremental(spark: SparkSession, visits_dir: str, sales_raw: DataFrame,
-                                    customers_clean: DataFrame, addresses_clean: DataFrame, mart_dir: str,
+def aftersales_activity_incremental(wh: Warehouse, visits_dir: str, sales_raw: DataFrame, customers_clean: DataFrame, addresses_clean: DataFrame,
                                     checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep dm_aftersales_activity current as service visits land in ``visits_dir``.
+    """Keep the counts behind dm_aftersales_activity current as service visits land in ``visits_dir``.
 
     The group counts live in the streaming aggregation's state (no watermark, so no visit is
-    dropped for being late); each micro-batch's updated groups replace their stored rows.
-    Returns the mart after the stream has caught up, in report order.
+    dropped for being late). Each micro-batch's updated groups replace their stored rows, and only the service years they
+    belong to are written. Returns the mart after the stream has caught up, in report order.
     """
-    table = VersionedTable(spark, mart_dir, ACTIVITY_STATE_SCHEMA)
+    columns = [StructField(k, StringType()) for k in ACTIVITY_KEYS[1:]] + [StructField("count_service", LongType()), StructField("periode", StringType())]
+    wh.create_partitioned(COUNTS, StructType(columns), ["periode"])
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, merge_activity_updates(table.read(below=batch_id), updated))
-
-    visits = file_stream(spark, visits_dir, AFTER_SALES_SCHEMA, max_files_per_trigger)
+        # Stored once, because reading the batch again would compute its state again.
+        updated = wh.stage(f"{COUNTS}_updated", updated)
+        years = [r[0] for r in updated.select("periode").distinct().collect()]
+        old = wh.read(COUNTS).where(one_of(F.col("periode"), years))
+        kept = old.join(updated, null_safe_on(old, updated, ACTIVITY_KEYS), "left_anti")
+        wh.replace_partitions(COUNTS, kept.unionByName(updated).hint("rebalance", "periode"))
+
+    visits = file_stream(wh.spark, visits_dir, AFTER_SALES_SCHEMA, max_files_per_trigger)
     counts = activity_counts(visits, sales_raw, customers_clean, addresses_clean)
     run_to_completion(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
-    out = finish_activity(table.read(), with_clock=False)
+    out = finish_activity(wh.read(COUNTS), with_clock=False)
     return out.orderBy(F.col("periode").asc(), F.col("priority").desc(), F.col("count_service").desc())

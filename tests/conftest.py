@@ -32,4 +32,4 @@ def odd(data_root):
 @pytest.fixture()
 def warehouse(spark):
     from forecourt.sources.tables import Warehouse
-    return Warehouse(spark, tempfile.mkdtemp(prefix="forecourt-wh-"))
+    return Warehouse.scratch(spark)

@@ -26,7 +26,19 @@ def test_each_kind_of_write(spark, warehouse):
         assert warehouse.read("t").count() == 100
     warehouse.append("t", spark.range(5))
     warehouse.replace("t", warehouse.read("t").where("id < 5"))
-    assert warehouse.read("t").count() == 10
+    assert warehouse.read("t").count() == warehouse.rows["t"] == 10
+
+
+def test_partitions_change_alone(spark, warehouse):
+    rows = spark.range(9).select("id", F.when(F.col("id") < 6, F.concat(F.lit("it's "), F.col("id") % 3)).alias("part"))
+    warehouse.create_partitioned("t", rows.schema, ["part"])
+    warehouse.append("t", rows)
+    with pytest.raises(PySparkException):
+        warehouse.replace_partitions("t", failing(rows.select("part", "id")))
+    warehouse.replace_partitions("t", warehouse.read("t").where("id = 0 or id = 8"))
+    assert sorted(r.id for r in warehouse.read("t").collect()) == [0, 1, 2, 4, 5, 8]
+    warehouse.drop_partitions("t", "part", [None, "it's 1", "none such"])
+    assert sorted(r.id for r in warehouse.read("t").collect()) == [0, 2, 5]
 
 
 @pytest.mark.parametrize("step", ["sales_summary", "aftersales_activity"])

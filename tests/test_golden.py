@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from forecourt import jobs
-from forecourt.plans.ingest import ingest_addresses
+from forecourt.plans.ingest import ingest_addresses, read_history
 from forecourt.plans.refresh import refresh_warehouse
 
 from seed import customers, export_files, sales, services
@@ -19,10 +19,10 @@ def source(spark, tmp_path_factory):
     """The scenario as a source folder, its export already landed."""
     from forecourt.sources.tables import Warehouse
     folder = str(tmp_path_factory.mktemp("dealer"))
-    wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    wh = Warehouse.scratch(spark)
     ingest_addresses(wh, export_files(spark), now=NOW)
     for name, rows in (("customers_raw", customers(spark)), ("sales_raw", sales(spark)), ("after_sales_raw", services(spark)),
-                       ("customer_addresses_raw", wh.read("customer_addresses_raw")), ("address_files", export_files(spark))):
+                       ("customer_addresses_raw", read_history(wh)), ("address_files", export_files(spark))):
         rows.write.parquet(f"{folder}/{name}.parquet")
     return folder
 

@@ -9,7 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from forecourt.plans.ingest import NoLandedFiles, ingest_addresses
+from forecourt.plans.ingest import NoLandedFiles, ingest_addresses, store_history
 from forecourt.sources.landing import header_check
 
 from seed import landed
@@ -108,7 +108,7 @@ def tables(request, data_root):
 
 def test_backfill_matches_plain_python(spark, warehouse, tables):
     folder, files, existing = tables
-    warehouse.replace("customer_addresses_raw", spark.read.parquet(os.path.join(folder, "customer_addresses_raw.parquet")))
+    store_history(warehouse, spark.read.parquet(os.path.join(folder, "customer_addresses_raw.parquet")))
     result = ingest_addresses(warehouse, spark.read.parquet(os.path.join(folder, "address_files.parquet")), now=NOW)
     rows, rejected, read = py_parse(files)
     expected, owner = py_backfill(rows, existing)

@@ -34,7 +34,7 @@ def test_folder_matches_table_form(spark, warehouse):
     files = read_landing_folder(spark, root)
     assert sorted(r.file_path for r in files.collect()) == sorted(FILES)
     from_folder = ingest_addresses(warehouse, files, now=NOW).appended
-    expected = ingest_addresses(type(warehouse)(spark, tempfile.mkdtemp()), landed(spark, list(FILES.items())),
+    expected = ingest_addresses(type(warehouse).scratch(spark), landed(spark, list(FILES.items())),
                                 now=NOW).appended
     assert sorted(map(tuple, from_folder.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert {r.address for r in from_folder.collect()} == {"Jl. A,\r\nBlok 2", "b"}

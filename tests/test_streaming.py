@@ -5,13 +5,13 @@ import os
 
 import pyarrow.parquet as pq
 
-from _checks.streaming import jobs as streaming_jobs
 from forecourt import jobs
 from forecourt.operators import clean
-from forecourt.plans.ingest import TARGET
+from forecourt.plans.ingest import read_history, store_history
 from forecourt.plans.raw import read_raw
 from forecourt.session import shared_scratch
 from forecourt.sources.tables import Warehouse
+from forecourt.streaming import jobs as streaming_jobs
 from forecourt.streaming.after_sales import clean_after_sales_stream
 from forecourt.streaming.ingest import ingest_new_files
 from forecourt.streaming.marts import aftersales_activity_incremental, sales_summary_incremental
@@ -50,7 +50,7 @@ def test_registered_streams_equal_batch(spark, sf001):
 
 def test_orphan_stream_restarts_exactly(spark, sf001):
     folder, land_rest = land_in_two_steps(spark, read_raw(spark, sf001, "after_sales_raw"))
-    sink, progress = Warehouse.scratch(spark).path("after_sales_clean"), shared_scratch(spark, "progress")
+    sink, progress = shared_scratch(spark, "after_sales_clean"), shared_scratch(spark, "progress")
     sales = read_raw(spark, sf001, "sales_raw")
     clean_after_sales_stream(spark, folder, sales, sink, progress, max_files_per_trigger=1)
     land_rest()
@@ -62,34 +62,34 @@ def test_orphan_stream_restarts_exactly(spark, sf001):
 
 def test_summary_restarts_exactly(spark, sf001):
     folder, land_rest = land_in_two_steps(spark, read_raw(spark, sf001, "sales_raw"))
-    mart, progress = Warehouse.scratch(spark).path("dm_sales_summary"), shared_scratch(spark, "progress")
-    sales_summary_incremental(spark, folder, mart, progress, max_files_per_trigger=1)
+    wh, progress = Warehouse.scratch(spark), shared_scratch(spark, "progress")
+    sales_summary_incremental(wh, folder, progress, max_files_per_trigger=1)
     land_rest()
-    out = sales_summary_incremental(spark, folder, mart, progress, max_files_per_trigger=1)
+    out = sales_summary_incremental(wh, folder, progress, max_files_per_trigger=1)
     assert same(out, jobs.sales_summary(spark, sf001).drop("updated_at"))
 
 
 def test_activity_restarts_exactly(spark, sf001):
     folder, land_rest = land_in_two_steps(spark, read_raw(spark, sf001, "after_sales_raw"))
-    mart, progress = Warehouse.scratch(spark).path("dm_aftersales_activity"), shared_scratch(spark, "progress")
+    wh, progress = Warehouse.scratch(spark), shared_scratch(spark, "progress")
     args = (read_raw(spark, sf001, "sales_raw"), clean.clean_customers(read_raw(spark, sf001, "customers_raw")),
             clean.clean_addresses(read_raw(spark, sf001, "customer_addresses_raw")))
-    aftersales_activity_incremental(spark, folder, *args, mart, progress, max_files_per_trigger=1)
+    aftersales_activity_incremental(wh, folder, *args, progress, max_files_per_trigger=1)
     land_rest()
-    out = aftersales_activity_incremental(spark, folder, *args, mart, progress, max_files_per_trigger=1)
+    out = aftersales_activity_incremental(wh, folder, *args, progress, max_files_per_trigger=1)
     assert same(out, jobs.aftersales_activity(spark, sf001).drop("updated_at"))
 
 
 def test_file_watcher_restarts_exactly(spark, sf001):
     folder, land_rest = land_in_two_steps(spark, read_raw(spark, sf001, "address_files"))
     wh = Warehouse.scratch(spark)
-    wh.replace(TARGET, read_raw(spark, sf001, "customer_addresses_raw"))
+    store_history(wh, read_raw(spark, sf001, "customer_addresses_raw"))
     progress = shared_scratch(spark, "progress")
     ingest_new_files(wh, folder, progress, clock=jobs.RUN_CLOCK, max_files_per_trigger=1)
     land_rest()
     ingest_new_files(wh, folder, progress, clock=jobs.RUN_CLOCK, max_files_per_trigger=1)
-    before = wh.read(TARGET).count()
+    before = read_history(wh).count()
     ingest_new_files(wh, folder, progress, clock=jobs.RUN_CLOCK)
-    assert wh.read(TARGET).count() == before
+    assert read_history(wh).count() == before
     expected = jobs.ingest_address_backfill(spark, sf001).count()
     assert before == read_raw(spark, sf001, "customer_addresses_raw").count() + expected
