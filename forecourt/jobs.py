@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.functions import parse_date_lenient, title_case
-from forecourt.operators import clean, constraints, history, marts, profile, reports
-from forecourt.plans import refresh
+from forecourt.operators import clean, constraints, customers, history, marts, profile, reports, vehicles
+from forecourt.plans import load, months, refresh
 from forecourt.plans.ingest import ingest_addresses, ingest_day, read_history, store_history
 from forecourt.plans.raw import read_raw
 from forecourt.plans.refresh import count_tables, store_mart
@@ -344,3 +344,47 @@ def address_canonical_coverage(spark: SparkSession, source_dir: str) -> DataFram
     files = landing.select_address_files(_raw(spark, source_dir, "address_files"))
     parsed = Warehouse.scratch(spark).stage("landing_split", landing.with_records(files))
     return reports.address_canonical_coverage(landing.parse_address_rows(parsed, RUN_CLOCK), landing.rows_read(parsed))
+
+
+# ---- checked loads --------------------------------------------------------------------
+
+def load_raw_tables_checked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sound rows of the four raw tables and keep the others with every rule they break; rows per table."""
+    return load.load_raw_tables(Warehouse.scratch(spark), {name: _raw(spark, source_dir, name) for name in constraints.raw_rules()})
+
+
+def clean_strict_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dates and prices that keep customers_clean and sales_clean from being replaced; none if they were."""
+    return load.clean_strictly(Warehouse.scratch(spark), _raw(spark, source_dir, "customers_raw"), _raw(spark, source_dir, "sales_raw"))
+
+
+# ---- customers and vehicles over time -------------------------------------------------
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each address of a customer was in force."""
+    return customers.address_periods(clean.clean_addresses(_raw(spark, source_dir, "customer_addresses_raw")))
+
+
+def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer with type, current address, vehicles, revenue and service visits."""
+    return customers.customer_overview(
+        clean.clean_customers(_raw(spark, source_dir, "customers_raw")), clean.clean_sales(_raw(spark, source_dir, "sales_raw")),
+        _raw(spark, source_dir, "after_sales_raw"), customer_address_history(spark, source_dir))
+
+
+def service_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles per sale year that came back for service in each later year."""
+    return vehicles.service_retention(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))
+
+
+def orphan_vin_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold vehicle numbers that serviced but seemingly unsold ones may stand for."""
+    return vehicles.orphan_vin_matches(_raw(spark, source_dir, "after_sales_raw"), _raw(spark, source_dir, "sales_raw"))
+
+
+def sales_month_revisions(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Lines of the stored sales summary that the sales entered from ``since`` on change, with old and new total."""
+    wh, sales = Warehouse.scratch(spark), _raw(spark, source_dir, "sales_raw")
+    earlier = sales.where(F.col("created_at").isNull() | (F.col("created_at") < F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")))
+    months.store_months(wh, months.summarise(earlier, since), [])
+    return months.revise_summary(wh, sales, since, RUN_CLOCK)

@@ -13,7 +13,6 @@ from forecourt import rules
 from forecourt.functions import (canonicalize, classify_prefix, null_sentinels, parse_amount, parse_date,
                                  parse_date_lenient, sentence_case)
 from forecourt.operators.quality import flag_duplicates, flag_orphans
-from forecourt.session import shared_scratch
 
 
 def clean_customers(raw: DataFrame, profile: str | rules.Profile = "sql", swap_year_first: bool = False) -> DataFrame:
@@ -107,33 +106,3 @@ def rejected_values(customers_raw: DataFrame, sales_raw: DataFrame) -> DataFrame
         F.lit("price").alias("column_name"), F.col("price").alias("raw_value"), F.lit("bad_price").alias("reason"),
     )
     return dob.unionByName(price)
-
-
-class RejectedValuesError(ValueError):
-    """Raised by strict cleaning when some raw values would silently become null."""
-
-    def __init__(self, total: int, rows, stored_at: str | None = None):
-        self.total, self.rows, self.stored_at = total, rows, stored_at
-        lines = [f"{r.table_name}.{r.column_name} record {r.record_id!r}: {r.raw_value!r} ({r.reason})" for r in rows]
-        more = "" if len(rows) == total else f"\n... and {total - len(rows)} more"
-        where = f"\nall of them are stored at {stored_at}" if stored_at else ""
-        super().__init__(f"{total} value(s) would be nulled by cleaning:\n" + "\n".join(lines) + more + where)
-
-
-def clean_strict(customers_raw: DataFrame, sales_raw: DataFrame, max_listed: int = 20,
-                 reject_path: str | None = None):
-    """Clean customers and sales with the SQL rules, but fail on any value they would null.
-
-    Returns ``(customers_clean, sales_clean)`` when every value reads. Otherwise every rejected value is stored as a
-    table in ``reject_path``, by default a new folder under the shared scratch folder, and
-    :class:`RejectedValuesError` names that folder and shows the first ``max_listed`` values.
-    """
-    spark = customers_raw.sparkSession
-    reject_path = reject_path or shared_scratch(spark, "rejected_values")
-    rejected_values(customers_raw, sales_raw).write.parquet(reject_path)
-    rejects = spark.read.parquet(reject_path)
-    total = rejects.count()
-    if total:
-        order = ["table_name", "record_id", "raw_value"]
-        raise RejectedValuesError(total, rejects.orderBy(*order).limit(max_listed).collect(), reject_path)
-    return clean_customers(customers_raw), clean_sales(sales_raw)

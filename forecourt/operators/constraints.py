@@ -75,6 +75,11 @@ def split_violations(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
     return accepted, rejected
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The names of all rules that a row breaks."""
+    return F.filter(F.array(*(F.when(r.broken, F.lit(r.name)) for r in rules)), lambda name: name.isNotNull())
+
+
 def with_key_counts(df: DataFrame, key: str) -> DataFrame:
     """Add ``__<key>_rows``: rows sharing the key (via an aggregate joined back, skew-safe)."""
     counts = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias(f"__{key}_rows"))

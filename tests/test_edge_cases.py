@@ -1,15 +1,13 @@
 """Row-level rules the sample data rarely reaches, on small rows built here."""
 
 import datetime as dt
-import tempfile
-
-import pytest
 
 from forecourt.operators import clean, marts, reports
-from forecourt.operators.clean import RejectedValuesError, clean_strict
 from forecourt.operators.history import latest_address_per_record, repair_address_history
+from forecourt.plans.load import clean_strictly
 from forecourt.sources import landing
 from forecourt.sources.landing import ADDRESS_SCHEMA
+from forecourt.sources.tables import Warehouse
 from forecourt.streaming.common import AFTER_SALES_SCHEMA, SALES_SCHEMA
 
 D = dt.date(2025, 8, 2)
@@ -95,16 +93,15 @@ def test_rejected_values_and_strict_mode(spark):
     assert rej == [("customers_raw", "1", "dob", "1900-01-01", "sentinel"),
                    ("customers_raw", "2", "dob", "31/02/1990", "bad_date"),
                    ("sales_raw", "V1", "price", "nego", "bad_price")]
-    with pytest.raises(RejectedValuesError) as err:
-        clean_strict(cust, sales)
-    assert err.value.total == 3 and "nego" in str(err.value) and "31/02/1990" in str(err.value)
-    stored = tempfile.mkdtemp(prefix="rejects-") + "/all"
-    with pytest.raises(RejectedValuesError) as err:
-        clean_strict(cust, sales, max_listed=1, reject_path=stored)
-    assert len(err.value.rows) == 1 and "2 more" in str(err.value)
-    assert spark.read.parquet(stored).count() == 3
-    good_c, good_s = clean_strict(cust.where("id = 5"), sales.where("vin = 'V3'"))
-    assert good_s.first().price == 1000
+    wh = Warehouse.scratch(spark)
+    assert clean_strictly(wh, cust.where("id >= 3"), sales.where("vin <> 'V1'")).collect() == []
+    stored = [sorted(wh.read(name).collect()) for name in ("customers_clean", "sales_clean")]
+    assert [r.id for r in stored[0]] == [3, 4, 5] and [r.price for r in stored[1]] == [None, 1000]
+    # One bad value in either table leaves both as they were.
+    for some_customers, some_sales, bad in ((cust, sales, 3), (cust.where("id > 4"), sales, 1), (cust, sales.where("vin = 'V3'"), 2)):
+        found = clean_strictly(wh, some_customers, some_sales)
+        assert found.columns == ["table_name", "record_id", "column_name", "raw_value"] and found.count() == bad
+        assert [sorted(wh.read(name).collect()) for name in ("customers_clean", "sales_clean")] == stored
 
 
 def test_history_repair_and_latest(spark):

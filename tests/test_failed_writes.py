@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forecourt.operators import clean
-from forecourt.plans import refresh
+from forecourt.plans import load, refresh
 from forecourt.plans.ingest import ingest_addresses
 
 from seed import EXPORT, customers, export_files, landed, sales, services
@@ -62,8 +61,15 @@ def test_a_broken_export_is_named_and_the_others_load(spark, warehouse):
     assert [(r.file_path, r.open_quote) for r in result.rejected.collect()] == [("a/customer_address_20240601.csv", True)]
 
 
-def test_strict_cleaning_stores_every_rejected_value(spark):
+def test_strict_cleaning_lists_every_rejected_value(spark, warehouse):
     many = spark.range(1500).select(F.col("id"), F.lit("n").alias("name"), F.lit("soon").alias("dob"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
-    with pytest.raises(clean.RejectedValuesError) as error:
-        clean.clean_strict(many, sales(spark).limit(0))
-    assert error.value.total == 1500 and spark.read.parquet(error.value.stored_at).count() == 1500
+    assert load.clean_strictly(warehouse, many, sales(spark).limit(0)).count() == 1500
+    assert not warehouse.exists("customers_clean") and not warehouse.exists("sales_clean")
+
+
+def test_checked_load_that_fails_changes_no_table(spark, warehouse):
+    tables = {"customers_raw": customers(spark), "sales_raw": sales(spark)}
+    load.load_raw_tables(warehouse, tables)
+    with pytest.raises(PySparkException):
+        load.load_raw_tables(warehouse, {"customers_raw": customers(spark).limit(1), "sales_raw": failing(sales(spark))})
+    assert [warehouse.read(name).count() for name in tables] == [6, 9]
