@@ -1,13 +1,6 @@
--- customer_addresses_clean under the SQL rules: listed names canonical, others sentence case.
-SELECT id, customer_id, address,
-       CASE upper(city)
-            WHEN 'JAKARTA PUSAT' THEN 'Jakarta Pusat' WHEN 'JAKARTA UTARA' THEN 'Jakarta Utara'
-            WHEN 'JAKARTA SELATAN' THEN 'Jakarta Selatan' WHEN 'JAKARTA BARAT' THEN 'Jakarta Barat'
-            WHEN 'JAKARTA TIMUR' THEN 'Jakarta Timur' WHEN 'TANGERANG SELATAN' THEN 'Tangerang Selatan'
-            ELSE upper(substring(city, 1, 1)) || lower(substring(city, 2)) END AS city,
-       CASE upper(province)
-            WHEN 'DKI JAKARTA' THEN 'DKI Jakarta' WHEN 'JAWA BARAT' THEN 'Jawa Barat'
-            WHEN 'JAWA TENGAH' THEN 'Jawa Tengah' WHEN 'JAWA TIMUR' THEN 'Jawa Timur'
-            ELSE upper(substring(province, 1, 1)) || lower(substring(province, 2)) END AS province,
-       created_at
-FROM customer_addresses_raw
+-- Landed addresses: a listed city or province gets its listed spelling, any other name a capital first letter only.
+WITH cities(listed_city) AS (VALUES ('Jakarta Pusat'), ('Jakarta Utara'), ('Jakarta Selatan'), ('Jakarta Barat'), ('Jakarta Timur'), ('Tangerang Selatan')),
+provinces(listed_province) AS (VALUES ('DKI Jakarta'), ('Jawa Barat'), ('Jawa Tengah'), ('Jawa Timur'))
+SELECT id, customer_id, address, coalesce(listed_city, upper(left(city, 1)) || lower(city[2:])) AS city,
+       coalesce(listed_province, upper(left(province, 1)) || lower(province[2:])) AS province, created_at
+FROM customer_addresses_raw LEFT JOIN cities ON lower(city) = lower(listed_city) LEFT JOIN provinces ON lower(province) = lower(listed_province)
