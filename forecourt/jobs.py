@@ -388,3 +388,9 @@ def sales_month_revisions(spark: SparkSession, source_dir: str, since: dt.dateti
     earlier = sales.where(F.col("created_at").isNull() | (F.col("created_at") < F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")))
     months.store_months(wh, months.summarise(earlier, since), [])
     return months.revise_summary(wh, sales, since, RUN_CLOCK)
+
+
+def vehicle_timeline(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+    """Sales and visits of each vehicle in order, stored so that looking up one vehicle reads one of ``buckets`` parts."""
+    rows = vehicles.vehicle_timeline(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))
+    return Warehouse.scratch(spark).replace_bucketed("vehicle_timeline", rows, "vin", buckets)

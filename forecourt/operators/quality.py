@@ -62,18 +62,20 @@ def sold_vin_counts(sales: DataFrame, vin: str = "vin", include_null: bool = Fal
 
 
 def flag_orphans(child: DataFrame, parent: DataFrame, key: str = "vin", flag: str = "is_orphan_vin",
-                 fan_out: bool = True, before: str | None = None) -> DataFrame:
+                 fan_out: bool = True, before: str | None = None, co_located: bool = False) -> DataFrame:
     """Flag child rows whose ``key`` matches no parent row (1 = orphan, 0 = matched).
 
     ``fan_out=True`` is the left-join rule: a child row with k matching parent rows appears
     k times, and a null key is always an orphan. ``fan_out=False`` is the set-membership
     rule: every child row appears once and a null key matches a null key in the parent.
-    The flag goes before column ``before`` when given, else last.
+    The flag goes before column ``before`` when given, else last. ``co_located`` tells that both tables are stored in as many
+    buckets of ``key``: with ``fan_out`` they are then joined where they lie, without a shuffle.
     """
     cols = child.columns
     counts = sold_vin_counts(parent, key, include_null=not fan_out).withColumnRenamed(key, "__pk")
-    # With null-safe keys, rows without a key spread like any other, and a hot key's rows can be split.
-    joined = child.join(counts, child[key].eqNullSafe(counts["__pk"]), "left")
+    # With null-safe keys, rows without a key spread like any other, and a hot key's rows can be split. Buckets need plain equality.
+    same = child[key] == counts["__pk"] if co_located and fan_out else child[key].eqNullSafe(counts["__pk"])
+    joined = child.join(counts, same, "left")
     flag_col = F.when(F.col("sales_rows").isNull(), F.lit(1)).otherwise(F.lit(0)).alias(flag)
     if before is None:
         out_cols = [child[c] for c in cols] + [flag_col]

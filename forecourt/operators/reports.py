@@ -146,7 +146,8 @@ def services_before_sale(after_sales_raw: DataFrame, sales_raw: DataFrame) -> Da
     first = (sales_raw.where(F.col("vin").isNotNull() & F.col("invoice_date").isNotNull())
              .groupBy(F.col("vin").alias("__v")).agg(F.min("invoice_date").alias("first_sale")))
     v = after_sales_raw.where(F.col("vin").isNotNull() & F.col("service_date").isNotNull())
-    return (v.join(first, v["vin"] == first["__v"], "inner")
+    # Null-safe, so that Spark can split the visits of a vehicle that has very many.
+    return (v.join(first, v["vin"].eqNullSafe(first["__v"]), "inner")
             .where(F.col("service_date") < F.col("first_sale"))
             .select("service_ticket", "vin", "service_date", "first_sale"))
 

@@ -1,8 +1,8 @@
-"""What happens to vehicles after their sale, and vehicle numbers that fail to match."""
+"""The life of vehicles after their sale, and vehicle numbers that fail to match."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import period, strip_text
@@ -35,3 +35,20 @@ def orphan_vin_matches(after_sales_raw: DataFrame, sales_raw: DataFrame) -> Data
     serviced = after_sales_raw.where("vin is not null").groupBy("vin").agg(F.count("*").alias("visits"))
     orphans = serviced.join(sold, "vin", "left_anti").withColumn("plain", plain("vin")).where("plain <> ''")
     return orphans.join(sold.select(F.col("vin").alias("sold_vin"), plain("vin").alias("plain")), "plain").select("vin", "sold_vin", "visits")
+
+
+def vehicle_timeline(sales_raw: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
+    """Each vehicle's sales and service visits in order, with its owner at the time.
+
+    ``vin, position, event, event_date, customer_id, service_ticket, owner_id, days_since_previous``. Repeated entries are one event. Events are in the order of their
+    day, sales before services, then by ticket and customer, nulls first. The owner is the buyer of the last sale so far, null if it names none.
+    """
+    sold = sales_raw.select("vin", F.lit("sale").alias("event"), F.col("invoice_date").alias("event_date"), "customer_id", F.lit(None).cast("string").alias("service_ticket"))
+    serviced = after_sales_raw.select("vin", F.lit("service").alias("event"), F.col("service_date").alias("event_date"), "customer_id", "service_ticket")
+    events = sold.union(serviced).where("vin is not null").distinct()
+    # "sale" sorts before "service".
+    in_order = Window.partitionBy("vin").orderBy("event_date", "event", "service_ticket", "customer_id")
+    buyer = F.last(F.when(F.col("event") == "sale", F.struct("customer_id")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return events.select(
+        "vin", F.row_number().over(in_order).alias("position"), "event", "event_date", "customer_id", "service_ticket",
+        buyer["customer_id"].alias("owner_id"), F.date_diff("event_date", F.lag("event_date").over(in_order)).alias("days_since_previous"))

@@ -82,6 +82,27 @@ class Warehouse:
         self.publish(name)
         return self.read(name)
 
+    def replace_bucketed(self, name: str, df: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Replace table ``name``, its rows dealt into ``buckets`` by a hash of ``column`` and sorted by it.
+
+        Tables with as many buckets of the same column join and group on it without a shuffle, and a search for one value reads one bucket.
+        """
+        path, draft = f"{self.folder}/{name}-{uuid.uuid4().hex}", f"{name}_{uuid.uuid4().hex}"
+        writer = df.repartition(buckets, column).write.format("parquet").option("path", path)
+        writer.bucketBy(buckets, column).sortBy(column).saveAsTable(self.table(draft))
+        # The draft has the buckets in its definition; a table defined alike can just move to its folder.
+        if self.exists(name) and self._definition(name) == self._definition(draft):
+            self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
+            self.spark.sql(f"DROP TABLE {self.table(draft)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+            self.spark.sql(f"ALTER TABLE {self.table(draft)} RENAME TO {self.table(name)}")
+        return self.read(name)
+
+    def _definition(self, name: str) -> tuple:
+        details = self.spark.sql(f"DESCRIBE FORMATTED {self.table(name)}").where("col_name in ('Num Buckets', 'Bucket Columns')")
+        return self.read(name).schema, sorted(map(tuple, details.collect()))
+
     def create_partitioned(self, name: str, schema: StructType, by: Sequence[str]) -> None:
         """Create an empty table partitioned by the columns ``by``, unless it exists."""
         if not self.exists(name):

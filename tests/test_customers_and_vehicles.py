@@ -94,3 +94,12 @@ def test_revisions_touch_only_changed_months(spark, warehouse):
     stored = {(r.periode, r.model): (r.total, r.updated_at) for r in warehouse.read(months.SUMMARY).collect()}
     assert stored == {("2024-01", "K"): (300_000_000, T[3]), ("2024-03", "K"): (600_000_000, T[5]), (None, "L"): (None, T[5]), ("2024-04", "K"): (1, T[3])}
     assert months.revise_summary(warehouse, frame(old + new), dt.datetime(2025, 1, 1), T[5]).count() == 0
+
+
+def test_timeline_follows_owners(spark):
+    sold = sales(spark, [("A", 1, "M", D(2024, 1, 5), "1"), ("A", 1, "N", D(2024, 1, 5), "2"), ("A", None, "M", D(2024, 3, 1), "1"), ("A", 2, "M", None, "1"), (None, 3, "M", D(2024, 1, 1), "1")])
+    seen = visits(spark, [("T2", "A", 9, D(2024, 1, 5)), ("T1", "A", 1, D(2024, 1, 5)), ("T1", "A", 1, D(2024, 1, 5)), (None, "A", 1, D(2024, 3, 4)), ("T5", "B", 4, D(2024, 1, 1))])
+    assert sorted(map(tuple, vehicles.vehicle_timeline(sold, seen).collect())) == [
+        ("A", 1, "sale", None, 2, None, 2, None), ("A", 2, "sale", D(2024, 1, 5), 1, None, 1, None), ("A", 3, "service", D(2024, 1, 5), 1, "T1", 1, 0),
+        ("A", 4, "service", D(2024, 1, 5), 9, "T2", 1, 0), ("A", 5, "sale", D(2024, 3, 1), None, None, None, 56),
+        ("A", 6, "service", D(2024, 3, 4), 1, None, None, 3), ("B", 1, "service", D(2024, 1, 1), 4, "T5", None, None)]

@@ -1,12 +1,14 @@
 """Plan shape and invariants: no Python in the hot path, no unpartitioned windows, pruned scans."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt import jobs
-from forecourt.operators import clean, marts
+from forecourt.operators import clean, marts, quality
+from forecourt.plans import ingest
 
 
 def plan(df):
@@ -76,3 +78,43 @@ def test_activity_counts_visits_before_joining_names_and_addresses(spark, sf001)
     first_join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
     below = "\n".join(lines[first_join:])
     assert "Aggregate [periode" in below and "count(service_ticket" in below
+
+
+def test_loads_read_only_the_history_of_their_months(spark, sf001, warehouse, monkeypatch):
+    ingest.store_history(warehouse, raw(spark, sf001, "customer_addresses_raw"))
+    seen = []
+    read = ingest.read_history
+    monkeypatch.setattr(ingest, "read_history", lambda *args: seen.append(read(*args)) or seen[-1])
+    files = raw(spark, sf001, "address_files")
+    today = jobs.latest_export_day(files)
+    assert ingest.ingest_day(warehouse, files, now=dt.datetime.combine(today, dt.time(7))).appended.count() > 0
+    (history,) = seen
+    assert f"= {today:%Y%m})]" in plan(history).split("PartitionFilters: [isnotnull(export_month", 1)[1]
+    assert {r[0][17:23] for r in history.select("source_file").distinct().collect()} <= {f"{today:%Y%m}"}
+
+
+def test_tables_in_buckets_join_without_a_shuffle(spark, sf001, warehouse):
+    visits, sales = raw(spark, sf001, "after_sales_raw"), raw(spark, sf001, "sales_raw")
+    stored = [warehouse.replace_bucketed(name, df, "vin", 4) for name, df in (("visits", visits), ("sales", sales))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        flagged = quality.flag_orphans(*stored, co_located=True)
+        assert "SortMergeJoin" in plan(flagged) and "Exchange" not in plan(flagged)
+        expected = quality.flag_orphans(visits, sales)
+        assert flagged.exceptAll(expected).count() == expected.exceptAll(flagged).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Replaced by part of itself, the table keeps its buckets.
+    again = warehouse.replace_bucketed("visits", warehouse.read("visits").where("vin is not null"), "vin", 4)
+    assert again.count() == visits.where("vin is not null").count()
+
+
+def test_looking_up_a_vehicle_reads_one_bucket(spark, sf001):
+    timeline = jobs.vehicle_timeline(spark, sf001, buckets=16)
+    try:
+        # Else Spark reads the one bucket without showing it in the plan.
+        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        assert "SelectedBucketsCount: 1 out of 16" in plan(timeline.where(F.col("vin") == timeline.first().vin))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from forecourt.operators import clean, marts, quality
+from forecourt.operators import clean, marts, quality, reports
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -54,6 +54,9 @@ def test_hot_joins_are_split(spark):
             spark.conf.set(key, value)
         flagged = quality.flag_orphans(visits.repartition(16), sold)
         assert flagged.collect() and "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+        days = sold.select("vin", F.lit(dt.date(2026, 1, 1)).alias("invoice_date"))
+        early = reports.services_before_sale(visits.repartition(16), days)
+        assert len(early.collect()) == n and "skew=true" in early._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
