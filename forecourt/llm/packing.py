@@ -79,7 +79,6 @@ own. Of sequences with equal room any may take a piece.
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        rows: list[np.ndarray] = []
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
@@ -90,15 +89,14 @@ own. Of sequences with equal room any may take a piece.
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         found.append((doc_id is None, doc_id or 0, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])))
-                rows.append(np.array(found, dtype=np.int64))
-        if not rows:
-            return
-        missing, doc_id, piece, start, length, crc = np.concatenate(rows).T
-        columns = [pa.array(doc_id, mask=missing.astype(bool)), pa.array(piece.astype(np.int32)), pa.array(start),
-                   pa.array(length), pa.array(crc), pa.array(np.zeros_like(start))]
-        each = pa.ListArray.from_arrays(pa.array(np.arange(len(length) + 1, dtype=np.int32)),
-                                        pa.StructArray.from_arrays(columns, fields=list(PIECE)))
-        yield pa.record_batch([pa.array(length), each], names=["load", "pieces"])
+                if not found:
+                    continue
+                missing, doc_id, piece, start, length, crc = np.array(found, dtype=np.int64).T
+                columns = [pa.array(doc_id, mask=missing.astype(bool)), pa.array(piece.astype(np.int32)), pa.array(start),
+                           pa.array(length), pa.array(crc), pa.array(np.zeros_like(start))]
+                each = pa.ListArray.from_arrays(pa.array(np.arange(len(length) + 1, dtype=np.int32)),
+                                                pa.StructArray.from_arrays(columns, fields=list(PIECE)))
+                yield pa.record_batch([pa.array(length), each], names=["load", "pieces"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if len(b)]
