@@ -20,9 +20,24 @@ BLOCK_ROWS = 2048
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The vectors of a column as rows."""
+    return np.concatenate([np.asarray(c.flatten()) for c in getattr(column, "chunks", [column])]).reshape(len(column), -1)
+
+
+def _packed(rows: np.ndarray) -> pa.BinaryArray:
+    """Each row of an array as bytes, which Spark copies whole, where it would copy a list number by number."""
+    rows = np.ascontiguousarray(rows)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.nbytes // max(len(rows), 1))
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows)])
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype).reshape(len(column), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     """Rows of unit length, in double precision."""
-    flat = np.concatenate([np.asarray(c.flatten(), dtype=np.float64) for c in getattr(column, "chunks", [column])])
-    rows = flat.reshape(len(column), -1)
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -68,8 +83,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, sample: int = 20
 
     No link is missed. Let x be at home at the centre g and y at h. Then x (g - h) and y (h - g) are not negative, and their sum (x - y) (g - h)
     is at most |x - y| |g - h|. So one of them is at most half of that, and its vector visits the other's cell. The centres come from at
-    most ``sample`` vectors, and their number is the square root of the number of different vectors, at most a tenth
-    of the sample.
+    most ``sample`` vectors, and their number is a quarter of the square root of the number of different
+    vectors, at most a tenth of the sample.
     """
     node = F.xxhash64("embedding")
     rows = vectors.select("vec_id", "embedding", usable(F.col("embedding")).alias("usable"))
@@ -99,7 +114,7 @@ def _links(unique: DataFrame, threshold: float, sample: int) -> DataFrame:
     """Rows ``(a, null, n)``, parts of the number of links of a, and links ``(a, b, 0)`` that connect what is linked."""
     count = unique.count()
     taken = unique.orderBy("node").limit(sample).select("embedding").toArrow()
-    grid = centres(_matrix(taken["embedding"]), max(1, min(int(count**0.5), len(taken) // 10)))
+    grid = centres(_unit(_matrix(taken["embedding"])), max(1, min(int(count**0.5 / 4), len(taken) // 10)))
 
     # How much nearer a vector may be to its own centre than to another and still visit that; a little more covers rounding.
     reach = np.sqrt(max(2 - 2 * threshold, 0) * np.maximum(2 - 2 * grid @ grid.T, 0)) / 2 + 1e-9
@@ -108,18 +123,21 @@ def _links(unique: DataFrame, threshold: float, sample: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 4096):
                 part = batch.slice(start, 4096)
-                near = _matrix(part["embedding"]) @ grid.T
+                vectors = _matrix(part["embedding"])
+                near = _unit(vectors) @ grid.T
                 home = near.argmax(axis=1)
-                row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - reach[home])
+                visited = near >= near.max(axis=1, keepdims=True) - reach[home]
+                row, cell = np.nonzero(visited)
                 ends = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
                 visits = pa.ListArray.from_arrays(pa.array(ends), pa.array(cell.astype(np.int32)))
-                yield pa.record_batch([part["node"], part["copies"], part["embedding"], pa.array(home.astype(np.int32)), visits],
-                                      names=["node", "copies", "embedding", "home", "visits"])
+                yield pa.record_batch([part["node"], part["copies"], _packed(vectors), pa.array(home.astype(np.int32)), visits, _packed(np.packbits(visited, axis=1))],
+                                      names=["node", "copies", "vector", "home", "visits", "visited"])
 
-    kind = dict(unique.dtypes)["embedding"]
+    dtype = np.float32 if dict(unique.dtypes)["embedding"] == "array<float>" else np.float64
+    unique = unique.withColumn("embedding", F.col("embedding").cast(f"array<{'float' if dtype == np.float32 else 'double'}>"))
     placed = staged(unique.select("node", "copies", "embedding").mapInArrow(
-        place, f"node bigint, copies bigint, embedding {kind}, home int, visits array<int>"), "cells")
-    inside = placed.select("*", F.explode("visits").alias("cell"))
+        place, "node bigint, copies bigint, vector binary, home int, visits array<int>, visited binary"), "cells")
+    inside = placed.select("node", "copies", "vector", "home", "visited", F.explode("visits").alias("cell"))
     # One row per cell, at most a tenth of the sample.
     sizes = {r.cell: (-(-r.own // BLOCK_ROWS), -(-r.all // BLOCK_ROWS)) for r in inside.groupBy("cell").agg(
         F.count_if(F.col("home") == F.col("cell")).alias("own"), F.count("*").alias("all")).collect() if r.own}
@@ -128,7 +146,7 @@ def _links(unique: DataFrame, threshold: float, sample: int) -> DataFrame:
     own, every = F.expr("int(blocks div 1048576)"), F.expr("int(blocks % 1048576)")
     left = inside.where("home = cell").select("*", F.lit(True).alias("is_left"), F.pmod("node", own).cast("int").alias("i"),
                                               F.explode(F.sequence(F.lit(0), every - 1)).alias("j"))
-    right = inside.select("*", F.lit(False).alias("is_left"), F.explode(F.sequence(F.lit(0), own - 1)).alias("i"),
+    right = inside.withColumn("visited", F.lit(None).cast("binary")).select("*", F.lit(False).alias("is_left"), F.explode(F.sequence(F.lit(0), own - 1)).alias("i"),
                           F.pmod("node", every).cast("int").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -139,17 +157,14 @@ def _links(unique: DataFrame, threshold: float, sample: int) -> DataFrame:
             node = [t["node"].to_numpy() for t in sides]
             copies = [t["copies"].to_numpy() for t in sides]
             home = [t["home"].to_numpy() for t in sides]
-            x, y = np.nonzero(_matrix(sides[0]["embedding"]) @ _matrix(sides[1]["embedding"]).T >= threshold)
+            x, y = np.nonzero(_unit(_unpacked(sides[0]["vector"], dtype)) @ _unit(_unpacked(sides[1]["vector"], dtype)).T >= threshold)
             other = node[0][x] != node[1][y]
             x, y = x[other], y[other]
             # Both cells may see a pair that a border divides; the one with the smaller number counts it.
             cell = home[0][0] if len(home[0]) else 0
             visitor = home[1][y] != cell
-            visits = sides[0]["visits"].combine_chunks()
-            reach = np.zeros((len(node[0]), len(grid)), dtype=bool)
-            reach[np.repeat(np.arange(len(node[0])), visits.value_lengths().to_numpy(zero_copy_only=False)),
-                  visits.flatten().to_numpy()] = True
-            once = ~visitor | (cell < home[1][y]) | ~reach[x, home[1][y]]
+            visited = np.unpackbits(_unpacked(sides[0]["visited"], np.uint8), axis=1).astype(bool)
+            once = ~visitor | (cell < home[1][y]) | ~visited[x, home[1][y]]
             x, y, visitor = x[once], y[once], visitor[once]
             counts = [np.bincount(x, copies[1][y], len(node[0])), np.bincount(y[visitor], copies[0][x[visitor]], len(node[1]))]
             for names, number in zip(node, counts):
