@@ -43,8 +43,9 @@ class ToxicityModel:
 
 
 def _compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor]:
+    # Sized for short texts, a compressor takes little memory.
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, min_match=5, write_content_size=0, write_checksum=0, write_dict_id=0)
+        6, source_size=256, dict_size=len(toxic), min_match=5, write_content_size=0, write_checksum=0, write_dict_id=0)
     return [zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
         text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for text in (ordinary, toxic)]
 
