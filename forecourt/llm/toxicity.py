@@ -9,7 +9,7 @@ number of such windows says about a document, is calibrated on other labelled do
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -50,30 +50,30 @@ def _compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor
         text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for text in (ordinary, toxic)]
 
 
-def window_hits(ordinary: bytes, toxic: bytes, text: Column) -> Column:
-    """The number of windows, then for each gap from 1 to ``MAX_GAP`` how many the toxic dictionary compresses better by so many bytes.
+def window_hits(pairs: Sequence[tuple[bytes, bytes]], text: Column) -> Column:
+    """For each pair of an ordinary and a toxic dictionary a list of counts.
 
-    The whole text is read; null or empty text has no windows.
+    The first is the number of windows, then follows for each gap from 1 to ``MAX_GAP`` how many the toxic dictionary
+    compresses better by so many bytes. The whole text is read; null or empty text has no windows.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<array<int>>")
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        plain, rude = _compressors(ordinary, toxic)
-
-        def gap(words: list[bytes]) -> int:
-            window = b" " + b" ".join(words) + b" "
-            return len(plain.compress(window)) - len(rude.compress(window))
+        compressors = [_compressors(*pair) for pair in pairs]
 
         for texts in batches:
             found = []
             for value in texts:
-                counts = [0] * (MAX_GAP + 1)
+                counts = [[0] * (MAX_GAP + 1) for _ in pairs]
                 words = (value.as_py() or "").lower().encode().split()
                 for at in range(0, len(words), WINDOW_WORDS):
-                    for k in range(1 + max(0, min(gap(words[at:at + WINDOW_WORDS]), MAX_GAP))):
-                        counts[k] += 1
+                    window = b" " + b" ".join(words[at:at + WINDOW_WORDS]) + b" "
+                    for (plain, rude), own in zip(compressors, counts):
+                        gap = len(plain.compress(window)) - len(rude.compress(window))
+                        for k in range(1 + max(0, min(gap, MAX_GAP))):
+                            own[k] += 1
                 found.append(counts)
-            yield pa.array(found, pa.list_(pa.int32()))
+            yield pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     return hits(text)
 
@@ -139,9 +139,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxicity
         return model
     texts = rows.where("calibrate").groupBy("text").agg(F.max("label").alias("label"))
     # At most 2 * sample rows of a few numbers.
-    seen = texts.select("label", *(window_hits(*pair, F.col("text")).alias(f"h{i}") for i, pair in enumerate(pairs))).collect()
+    seen = texts.select("label", window_hits(pairs, F.col("text")).alias("hits")).collect()
     for i, pair in enumerate(pairs):
-        classes = [[r[f"h{i}"] for r in seen if r.label == label and r[f"h{i}"][0]] for label in (0, 1)]
+        classes = [[r.hits[i] for r in seen if r.label == label and r.hits[i][0]] for label in (0, 1)]
         if not all(classes):
             return model
         for gap in range(1, MAX_GAP + 1):
@@ -159,6 +159,6 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxicity
 
 def score(model: ToxicityModel, text: Column) -> Column:
     """Probability that ``text`` is toxic, from 0 to 1; null and empty texts get the share of toxic documents."""
-    counts = window_hits(model.ordinary, model.toxic, text)
+    counts = F.get(window_hits([(model.ordinary, model.toxic)], text), F.lit(0))
     odds = F.lit(model.odds) + F.get(counts, F.lit(model.gap)) * model.hit - F.get(counts, F.lit(0)) * model.window
     return 1 / (1 + F.exp(-odds))
