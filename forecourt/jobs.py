@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.functions import parse_date_lenient, title_case
-from forecourt.operators import clean, constraints, customers, history, marts, profile, reports, vehicles
-from forecourt.plans import load, months, refresh
-from forecourt.plans.ingest import ingest_addresses, ingest_day, read_history, store_history
+from forecourt.operators import accounts, clean, constraints, customers, history, marts, profile, reports, rule_differences, vehicles
+from forecourt.plans import erase, load, months, refresh
+from forecourt.plans.ingest import ingest_addresses, ingest_day, read_history, reload_month, store_history
 from forecourt.plans.raw import read_raw
 from forecourt.plans.refresh import count_tables, store_mart
 from forecourt.sources import landing
@@ -394,3 +394,37 @@ def vehicle_timeline(spark: SparkSession, source_dir: str, buckets: int = 64) ->
     """Sales and visits of each vehicle in order, stored so that looking up one vehicle reads one of ``buckets`` parts."""
     rows = vehicles.vehicle_timeline(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"))
     return Warehouse.scratch(spark).replace_bucketed("vehicle_timeline", rows, "vin", buckets)
+
+
+def regional_service_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service tickets and vehicles per year and the place where the customer lived at the time."""
+    return customers.regional_service_demand(_raw(spark, source_dir, "after_sales_raw"), customer_address_history(spark, source_dir))
+
+
+def service_return_scores(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """How likely each vehicle sold before ``day`` is to come in for service in the year from then."""
+    return vehicles.service_return_scores(_raw(spark, source_dir, "sales_raw"), _raw(spark, source_dir, "after_sales_raw"), day)
+
+
+def customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account of each customer record; records of one person or company share one."""
+    return accounts.customer_accounts(_raw(spark, source_dir, "customers_raw"))
+
+
+# ---- corrections ----------------------------------------------------------------------
+
+def cleaning_rule_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that the SQL rules and the script rules clean differently, with both results."""
+    names = ("customers_raw", "sales_raw", "after_sales_raw", "customer_addresses_raw")
+    return rule_differences.cleaning_rule_differences(*(_raw(spark, source_dir, name) for name in names))
+
+
+def reload_address_month(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Replace what was landed from one month's exports by what the files hold now; rows before, after and new per file name."""
+    return reload_month(_seeded_warehouse(spark, source_dir), _raw(spark, source_dir, "address_files"), month, now=RUN_CLOCK).report
+
+
+def erase_customer_data(spark: SparkSession, source_dir: str, customer_ids: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Erase customers from every table, landed files included; rows removed and changed per raw table."""
+    tables = (_raw(spark, source_dir, name) for name in ("customers_raw", "sales_raw", "after_sales_raw", "address_files"))
+    return erase.erase_customers(_seeded_warehouse(spark, source_dir), customer_ids, *tables, now=RUN_CLOCK)

@@ -6,7 +6,7 @@ Each takes a ``profile``: ``"sql"`` (the rules whose tables feed the marts) or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import rules
@@ -15,6 +15,18 @@ from forecourt.functions import (canonicalize, classify_prefix, null_sentinels,
 from forecourt.operators.quality import flag_duplicates, flag_orphans
 
 
+def date_of_birth(text: Column | str, p: rules.Profile, swap_year_first: bool = False) -> Column:
+    """A date of birth as typed, read under the rules of ``p``."""
+    if p.lenient_dates:
+        return parse_date_lenient(text, rules.DOB_SENTINELS, swap_year_first=swap_year_first)
+    return parse_date(null_sentinels(text, rules.DOB_SENTINELS))
+
+
+def sale_price(text: Column | str, p: rules.Profile) -> Column:
+    """A price as typed, read under the rules of ``p``."""
+    return parse_amount(text, p.group_chars, strip="whitespace" if p.lenient_dates else "spaces")
+
+
 def clean_customers(raw: DataFrame, profile: str | rules.Profile = "sql", swap_year_first: bool = False) -> DataFrame:
     """customers_clean: ``id, name, dob date, customer_type, created_at``.
 
@@ -23,12 +35,8 @@ def clean_customers(raw: DataFrame, profile: str | rules.Profile = "sql", swap_y
     (see :func:`parse_date_lenient`). ``customer_type`` is COMPANY for a legal-form prefix.
     """
     p = rules.profile(profile)
-    if p.lenient_dates:
-        dob = parse_date_lenient("dob", rules.DOB_SENTINELS, swap_year_first=swap_year_first)
-    else:
-        dob = parse_date(null_sentinels("dob", rules.DOB_SENTINELS))
     return raw.select(
-        "id", "name", dob.alias("dob"),
+        "id", "name", date_of_birth("dob", p, swap_year_first).alias("dob"),
         classify_prefix("name", p.company_prefixes).alias("customer_type"),
         "created_at",
     )
@@ -42,9 +50,8 @@ def clean_sales(raw: DataFrame, profile: str | rules.Profile = "sql", collation:
     price, Python rules dots and commas.
     """
     p = rules.profile(profile)
-    strip = "whitespace" if p.lenient_dates else "spaces"
     parsed = raw.select("vin", "customer_id", "model", "invoice_date",
-                        parse_amount("price", p.group_chars, strip=strip).alias("price"), "created_at")
+                        sale_price("price", p).alias("price"), "created_at")
     flagged = flag_duplicates(parsed, rules.DUPLICATE_KEYS, collation=collation)
     return flagged.select("vin", "customer_id", "model", "invoice_date", "price", "is_duplicate_flag",
                           "created_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions import join_text
+from forecourt.functions import join_text, period
 
 ADDRESS = ("address", "city", "province")
 
@@ -43,3 +43,20 @@ def customer_overview(customers_clean: DataFrame, sales_clean: DataFrame, after_
         found = found.join(part, "customer_id", "left")
     return found.select(F.col("customer_id").alias("id"), "name", "customer_type", "address", F.coalesce("vehicles", F.lit(0)).alias("vehicles"), "total",
                         F.coalesce("visits", F.lit(0)).alias("visits"), "last_visit")
+
+
+def regional_service_demand(after_sales_raw: DataFrame, periods: DataFrame) -> DataFrame:
+    """Service tickets and vehicles per year and place: ``periode, province, city, visits, vehicles``.
+
+    A visit counts where its customer lived on that day by ``periods`` (see :func:`address_periods`). The first address also stands for the time before it, the last one for visits without
+    a date; visits of customers without an address have no place. Since the periods of a customer follow one another without overlap, a visit meets one of them at most.
+    """
+    first = F.row_number().over(Window.partitionBy("customer_id").orderBy("valid_from")) == 1
+    lived = periods.select(F.col("customer_id").alias("resident"), "province", "city", F.when(~first, F.col("valid_from").cast("date")).alias("since"),
+                           F.col("valid_to").cast("date").alias("until"))
+    day = F.col("service_date")
+    # Null-safe, so that the visits of a customer with very many can be split.
+    there = (F.col("customer_id").eqNullSafe(F.col("resident")) & (F.col("since").isNull() | day.isNull() | (F.col("since") <= day))
+             & (F.col("until").isNull() | (day < F.col("until"))))
+    return (after_sales_raw.join(lived, there, "left").groupBy(period("service_date", "year").alias("periode"), "province", "city")
+            .agg(F.count_distinct("service_ticket").alias("visits"), F.count_distinct("vin").alias("vehicles")))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from forecourt import rules
 from forecourt.operators.history import ADDRESS_COLUMNS, record_key
 from forecourt.operators.quality import null_safe_on
 from forecourt.sources import landing
@@ -78,6 +79,17 @@ def read_history(wh: Warehouse, target: str = TARGET, months: list[str] | None =
     return (rows if months is None else rows.where(F.col(MONTH).isin(months))).select(*ADDRESS_COLUMNS)
 
 
+def replace_months(wh: Warehouse, months: list[str], rows: DataFrame, target: str = TARGET) -> None:
+    """Store ``rows`` in place of what ``target`` holds for ``months``; other months stay untouched.
+
+    The rows may come from the table itself: they are written elsewhere before it changes.
+    """
+    kept = wh.stage("address_months", rows)
+    wh.replace_partitions(target, _by_month(kept))
+    filled = {r[0] for r in kept.select(export_month(F.col("source_file"))).distinct().collect()}
+    wh.drop_partitions(target, MONTH, sorted(set(months) - filled))
+
+
 def new_rows(rows: DataFrame, target: DataFrame) -> DataFrame:
     """One row per loaded-record key of ``rows`` that ``target`` does not hold yet.
 
@@ -139,6 +151,39 @@ def ingest_addresses(wh: Warehouse, files: DataFrame, now: dt.datetime | None =
     return IngestResult(appended=appended, rejected=rejected, report=report.orderBy("file_path"))
 
 
+def reload_month(wh: Warehouse, files: DataFrame, month: dt.date, now: dt.datetime | None = None, target: str = TARGET) -> IngestResult:
+    """Load one month's daily exports again, in place of the rows that earlier versions of them left in ``target``.
+
+    Only files named ``customer_address_<yyyyMMdd>.csv`` with a day of ``month`` are taken. Stored rows know a file only by its name, so files of one name in several branch folders are
+    loaded together, and only if none of them is rejected; otherwise what is stored of that name stays. Returns the rows stored instead, the rejected files, and
+    as report, for each name loaded, ``source_file, rows_before, rows_after, new_rows``: a row is new if none before was equal but for its load time.
+    """
+    name = landing.base_name("file_path")
+    day = F.try_to_date(F.regexp_extract(name, rf"^{rules.ADDRESS_FILE_PREFIX}([0-9]{{8}})\.csv\z", 1), "yyyyMMdd")
+    parsed = wh.stage("landing_split", landing.with_records(files.where(F.trunc(day, "month") == F.lit(month.replace(day=1)))))
+    rejected = wh.stage("landing_rejected", landing.rejected_files(parsed))
+    barred = rejected.select(landing.base_name("file_path").alias("source_file")).distinct()
+    loaded = parsed.join(barred, "source_file", "left_anti")
+    names = wh.stage("reloaded_names", loaded.select("source_file").distinct())
+
+    label = f"{month:%Y%m}"
+    stored = read_history(wh, target, [label])
+    before = wh.stage("address_before", stored.join(names, "source_file", "left_semi").select(*ADDRESS_COLUMNS))
+    after = wh.stage("address_batch", new_rows(landing.parse_address_rows(loaded, _now(now)), before.limit(0)).select(*ADDRESS_COLUMNS))
+    content = [c for c in ADDRESS_COLUMNS if c != "ingested_at"]
+    known = before.select(*content).distinct()
+    counts = [rows.groupBy("source_file").agg(F.count("*").alias(column)) for column, rows in (
+        ("rows_before", before), ("rows_after", after), ("new_rows", after.join(known, null_safe_on(after, known, content), "left_anti")))]
+    report = names
+    for part in counts:
+        report = report.join(part, "source_file", "left")
+    report = wh.stage("reload_report", report.na.fill(0))
+
+    _create(wh, target)
+    replace_months(wh, [label], stored.join(names, "source_file", "left_anti").select(*ADDRESS_COLUMNS).unionByName(after), target)
+    return IngestResult(appended=after, rejected=rejected, report=report)
+
+
 def ingest_day(wh: Warehouse, files: DataFrame, day: dt.date | None = None, now: dt.datetime | None = None) -> IngestResult:
     """Land the exports of one day, by default today, see :func:`ingest_addresses`."""
     return ingest_addresses(wh, files, now=now, day=day or _now(now).date())
