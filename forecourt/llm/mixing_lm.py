@@ -3,7 +3,7 @@
 The model spells each word bit by bit. Several predictors look at contexts of different length, hashed
 into tables of counts that all training text fills. A gate, chosen by how much the longer contexts have
 seen, picks the weights that combine them in the logistic domain; a last table refines the result.
-Weights and refinement are learned online, word after word.
+Groups, counts, weights and refinement all come from the whole training text: tasks sum over its words, and what they sum has a fixed size.
 
 Texts of alike letters, mostly one language, form a group, and predictors may look at the group too. Within a group a
 word costs the same wherever it stands, so each different word is spelled once, and a text's
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,22 +26,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.common import staged
-from forecourt.llm.vectors import centres
 
 #: What each predictor sees: bytes before the current one, 64 for the whole word so far, and whether the text's group.
 CONTEXTS = ((2, True), (3, True), (4, True), (64, False), (64, True))
 SLOTS = 2**20
 GROUPS = 8
-#: Texts whose letters the groups are formed from, at most.
-GROUPED_TEXTS = 2000
+#: Times that the texts are dealt to their nearest group anew, at most.
+GROUPING_ROUNDS = 10
 #: Longer words are spelled in pieces of this many bytes.
 PIECE = 64
 #: Distinct words that are sent to every task with their scores, at most.
 FREQUENT = 200_000
-#: Training words, drawn by frequency, that the weights are learned from, about.
-TUNING_WORDS = 20_000
+#: Weights of the predictors in every gate before they are fitted.
+START_WEIGHTS = (0.33, 0.33, 0.25, 0.15, 0.1)
+#: Newton steps that the weights take, each over all training words. More than one changed little.
+WEIGHT_STEPS = 1
 GATES = 16
 STEPS = 24
+#: Parts of each step in which mixed predictions are counted for the refinement.
+FINE = 32
 _CHUNK = 2**16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,8 +99,16 @@ def _opinion(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _gate(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
-    """One of ``GATES``, by how often the whole word so far and a shorter context have been seen."""
-    return (np.minimum(np.log2(whole + 1), 7.9) // 2 * 4 + np.minimum(np.log2(part + 1), 11.9) // 3).astype(np.int64)
+    """One of ``GATES``, by how often the whole word so far and a shorter context have been seen, each as ``_levels`` has it."""
+    return (whole * np.uint8(4) + part).astype(np.int64)
+
+
+def _levels(seen: np.ndarray, top: float, width: int) -> np.ndarray:
+    return (np.minimum(np.log2(seen + 1), top) // width).astype(np.uint8)
+
+
+#: Words, their groups, and how often each occurs.
+Words = tuple[list[bytes], np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -110,22 +121,38 @@ class ContextMixer:
 
     @classmethod
     def empty(cls) -> ContextMixer:
-        return cls(np.zeros((len(CONTEXTS), 2, SLOTS), dtype=np.float32), np.full((GATES, len(CONTEXTS)), 0.2),
+        return cls(np.zeros((len(CONTEXTS), 2, SLOTS), dtype=np.float32), np.tile(START_WEIGHTS, (GATES, 1)),
                    np.tile(np.arange(STEPS + 1) - STEPS / 2, (GATES, 1)))
 
-    def _inputs(self, slots: np.ndarray, less: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's opinion as a log ratio, and the gate, as if the bits ``less`` had not been counted."""
-        k = np.arange(len(CONTEXTS))[:, None]
-        zeros = np.maximum(self.counts[k, 0, slots] - (less == 0), 0)
-        ones = np.maximum(self.counts[k, 1, slots] - (less == 1), 0)
-        return _opinion(zeros, ones), _gate(zeros[-1] + ones[-1], zeros[2] + ones[2])
+    def _mixing(self, less: int) -> Callable[[np.ndarray, np.ndarray], tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """A function from slots and bits to the predictors' opinions as log ratios, the gate, and the mixed prediction.
+
+        With ``less`` 1, each bit is predicted as if it had not been counted itself.
+        """
+        zeros, ones = self.counts[:, 0], self.counts[:, 1]
+        if less:
+            opinions = np.concatenate([_opinion(np.maximum(zeros - 1, 0), ones), _opinion(zeros, np.maximum(ones - 1, 0))], axis=1)
+        else:
+            opinions = _opinion(zeros, ones)
+        whole, part = (np.maximum(self.counts[k].sum(axis=0) - less, 0) for k in (-1, 2))
+        whole, part = _levels(whole, 7.9, 2), _levels(part, 11.9, 3)
+        weights = self.weights.T.astype(np.float32)
+
+        def mix(slots: np.ndarray, bit: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+            gate = _gate(whole[slots[-1]], part[slots[2]])
+            at = slots + bit.astype(np.int64) * SLOTS if less else slots
+            inputs = [opinions[k][at[k]] for k in range(len(CONTEXTS))]
+            mixed = sum(weights[k][gate] * inputs[k] for k in range(len(CONTEXTS)))
+            return inputs, gate, np.clip(mixed, -STEPS / 2, STEPS / 2)
 
-    def _refine(self, mixed: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The refined log ratio, with the two neighbouring table entries and the share of the upper one."""
+        return mix
+
+    def _refine(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """The refined log ratio, between the two neighbouring table entries."""
         place = np.clip(mixed + STEPS / 2, 0, STEPS - 0.001)
         low = place.astype(np.int64)
         share = place - low
-        return self.refined[gate, low] * (1 - share) + self.refined[gate, low + 1] * share, low, share
+        return self.refined[gate, low] * (1 - share) + self.refined[gate, low + 1] * share
 
     def fill(self, words: list[bytes], group: np.ndarray, often: np.ndarray) -> None:
         """Count the bits of each word ``often`` times."""
@@ -135,41 +162,69 @@ class ContextMixer:
             for k in range(len(CONTEXTS)):
                 np.add.at(self.counts[k].reshape(-1), bit.astype(np.int64) * SLOTS + slots[k], often[:n])
 
-    def learn(self, words: list[bytes], group: np.ndarray, rate: float = 0.02, batch: int = 256, passes: int = 2) -> None:
-        """Adapt the weights, then the refinement, to words that the counts hold once for each time given here."""
-        for turn in range(passes + 1):
-            for start in range(0, len(words), batch):
-                grid, length, owner = _spelled(words[start:start + batch])
-                for n, slots, bit in _bits(grid, length, group[start:start + batch][owner]):
-                    inputs, gate = self._inputs(slots, bit)
-                    mixed = np.clip((self.weights[gate].T * inputs).sum(0), -STEPS / 2, STEPS / 2)
-                    if turn < passes:
-                        error = bit - 1 / (1 + np.exp(-mixed))
-                        step = np.zeros_like(self.weights)
-                        np.add.at(step, gate, (error * np.clip(inputs, -8, 8)).T)
-                        self.weights += rate / (1 + turn) * step / np.sqrt(np.bincount(gate, minlength=GATES) + 1)[:, None]
-                    else:
-                        value, low, share = self._refine(mixed, gate)
-                        error = bit - 1 / (1 + np.exp(-value))
-                        np.add.at(self.refined, (gate, low), 0.02 * error * (1 - share))
-                        np.add.at(self.refined, (gate, low + 1), 0.02 * error * share)
+    def _known_bits(self, parts: Iterable[Words]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """What ``_mixing`` gives for the bits of counted words, each bit, and how often it occurs."""
+        mix = self._mixing(1)
+        for words, group, often in parts:
+            grid, length, owner = _spelled(words)
+            often = often[owner].astype(np.float64)
+            for n, slots, bit in _bits(grid, length, group[owner]):
+                yield *mix(slots, bit), bit, often[:n]
+
+    def slopes(self, parts: Iterable[Words]) -> np.ndarray:
+        """By gate, the first derivatives of the words' coding cost by the weights, and below them the second ones."""
+        total = np.zeros((GATES, len(CONTEXTS) + 1, len(CONTEXTS)))
+        for inputs, gate, mixed, bit, often in self._known_bits(parts):
+            one = 1 / (1 + np.exp(-mixed))
+            error, bend = often * (one - bit), often * one * (1 - one)
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            ends = np.cumsum(np.bincount(gate, minlength=GATES))
+            inputs, error, bend = np.array([x[order] for x in inputs], dtype=np.float64), error[order], bend[order]
+            for at, own in enumerate(map(slice, [0, *ends], ends)):
+                total[at, 0] += inputs[:, own] @ error[own]
+                total[at, 1:] += (inputs[:, own] * bend[own]) @ inputs[:, own].T
+        return total
+
+    def outcomes(self, parts: Iterable[Words]) -> np.ndarray:
+        """How often each bit followed each mixed prediction, by gate and in ``FINE`` parts of a step."""
+        total = np.zeros((GATES, STEPS * FINE, 2))
+        for _, gate, mixed, bit, often in self._known_bits(parts):
+            place = np.minimum((mixed + STEPS / 2) * FINE, STEPS * FINE - 1).astype(np.int64)
+            np.add.at(total.reshape(-1), (gate * (STEPS * FINE) + place) * 2 + bit, often)
+        return total
+
+    def tune(self, total: Callable[[str], np.ndarray]) -> None:
+        """Fit the weights, then the refinement, to all words; ``total`` sums the method of the given name over them."""
+        for _ in range(WEIGHT_STEPS):
+            found = total("slopes")
+            self.weights = self.weights - np.linalg.solve(found[:, 1:] + np.eye(len(CONTEXTS)), found[:, 0, :, None])[..., 0]
+        found = total("outcomes")
+        place = (np.arange(STEPS * FINE) + 0.5) / FINE
+        near = np.maximum(1 - np.abs(place[:, None] - np.arange(STEPS + 1)), 0)
+        for gate, start in enumerate(self.refined.copy()):
+            for _ in range(20):
+                one = 1 / (1 + np.exp(-near @ self.refined[gate]))
+                often = found[gate].sum(axis=1)
+                slope = near.T @ (often * one - found[gate, :, 1]) + self.refined[gate] - start
+                bend = (near.T * (often * one * (1 - one))) @ near + np.eye(STEPS + 1)
+                self.refined[gate] -= np.clip(np.linalg.solve(bend, slope), -1, 1)
+
+    def learn(self, words: list[bytes], group: np.ndarray) -> None:
+        """Fit weights and refinement to words that the counts hold once for each time given here."""
+        self.tune(lambda method: getattr(self, method)([(words, group, np.ones(len(words)))]))
 
     def log10(self, words: list[bytes], group: np.ndarray) -> np.ndarray:
         """The log10 probability of each word in a text of its group."""
         total = np.zeros(len(words))
         if not words:
             return total
-        opinions = _opinion(self.counts[:, 0], self.counts[:, 1])
-        seen = self.counts.sum(axis=1)
-        weights = self.weights.T.astype(np.float32)
+        mix = self._mixing(0)
         for start in range(0, len(words), 20_000):
             grid, length, owner = _spelled(words[start:start + 20_000])
             sums = np.zeros(len(grid))
             for n, slots, bit in _bits(grid, length, group[start:start + 20_000][owner]):
-                gate = _gate(seen[-1][slots[-1]], seen[2][slots[2]])
-                mixed = sum(weights[k][gate] * opinions[k][slots[k]] for k in range(len(CONTEXTS)))
-                mixed = np.clip(mixed, -STEPS / 2, STEPS / 2)
-                value = (mixed + self._refine(mixed, gate)[0]) / 2
+                _, gate, mixed = mix(slots, bit)
+                value = (mixed + self._refine(mixed, gate)) / 2
                 sums[:n] -= np.log1p(np.exp(np.where(bit == 1, -value, value)))
             np.add.at(total, start + owner, sums / math.log(10))
         return total
@@ -186,16 +241,43 @@ def _key(word: bytes, group: int) -> int:
 
 
 def form_groups(documents: DataFrame, learn: Column) -> np.ndarray:
-    """Centres of ``GROUPS`` groups of texts with alike letters, from at most ``GROUPED_TEXTS`` texts."""
+    """Centres of ``GROUPS`` groups of texts with alike letters: spherical k-means over all texts that ``learn`` marks.
 
-    @F.arrow_udf("array<double>")
-    def letters(texts: pa.Array) -> pa.Array:
-        return pa.array([_letters((t.as_py() or "").encode().lower()) for t in texts], pa.list_(pa.float64()))
+    Letters are whole numbers, so that their sums do not depend on how the texts are spread over tasks.
+    """
 
-    ids = documents.where(learn & F.col("doc_id").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(GROUPED_TEXTS)
-    rows = documents.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", letters("text").alias("v")).collect()
-    sample = np.array([r.v for r in sorted(rows)]) if rows else _letters(b"")[None]
-    return centres(sample, GROUPS)
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(_letters((t.as_py() or "").encode().lower()) * 2**15).astype(np.uint16).tobytes() for t in batch["text"]]
+            yield pa.record_batch([pa.array(rows, pa.binary())], names=["letters"])
+
+    texts = staged(documents.where(learn).select("text").mapInArrow(letters, "letters binary"), "letters")
+    name = F.xxhash64("letters")
+    first = [r.first for r in texts.groupBy(F.pmod(name, F.lit(GROUPS))).agg(F.min(name).alias("first")).collect()]
+    start = sorted(bytes(r[0]) for r in texts.where(name.isin(first)).distinct().collect()) if first else [_letters(b"").astype(np.uint16).tobytes()]
+    sums = np.array([np.frombuffer(v, dtype=np.uint16) for v in start], dtype=np.int64)
+    for _ in range(GROUPING_ROUNDS if first else 0):
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+        def added(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(centres.shape, dtype=np.int64)
+            for batch in batches:
+                rows = np.frombuffer(b"".join(batch["letters"].to_pylist()), dtype=np.uint16).reshape(len(batch), -1)
+                nearest = (rows @ centres.T).argmax(axis=1)
+                for at in range(len(own)):
+                    own[at] += rows[nearest == at].sum(axis=0, dtype=np.int64)
+            group, letter = np.nonzero(own)
+            yield pa.record_batch([pa.array(group), pa.array(letter), pa.array(own[group, letter])], names=["group", "letter", "n"])
+
+        found = np.zeros_like(sums)
+        for r in texts.mapInArrow(added, "group bigint, letter bigint, n bigint").groupBy("group", "letter").agg(F.sum("n").alias("n")).collect():
+            found[r.group, r.letter] = r.n
+        # A group that no text is nearest to stays where it is.
+        found = np.where(found.any(axis=1, keepdims=True), found, sums)
+        if (found == sums).all():
+            break
+        sums = found
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
 
 def count_words(documents: DataFrame, learn: Column, groups: np.ndarray) -> DataFrame:
@@ -232,17 +314,21 @@ def count_words(documents: DataFrame, learn: Column, groups: np.ndarray) -> Data
 
 
 def fit(words: DataFrame) -> ContextMixer:
-    """Fill the predictors' tables from all counted words, then tune the weights on a sample drawn by frequency.
+    """Fill the predictors' tables, then fit the weights and the refinement, all from all counted words.
 
-    The tables have a fixed size, so what reaches the driver does not grow.
+    Tables and sums have a fixed size, so what reaches the driver does not grow.
     """
 
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ContextMixer.empty()
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         for batch in batches:
             for start in range(0, len(batch), 20_000):
                 part = batch.slice(start, 20_000)
-                own.fill(part["word"].to_pylist(), part["group"].to_numpy(), part["c"].to_numpy())
+                yield part["word"].to_pylist(), part["group"].to_numpy(), part["c"].to_numpy()
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ContextMixer.empty()
+        for part in parts(batches):
+            own.fill(*part)
         chunks = own.counts.reshape(-1, _CHUNK)
         for at in np.flatnonzero(chunks.any(axis=1)):
             yield pa.record_batch([pa.array([at]), pa.array([chunks[at].tobytes()], pa.binary())], names=["chunk", "data"])
@@ -258,13 +344,23 @@ def fit(words: DataFrame) -> ContextMixer:
     model = ContextMixer.empty()
     for row in learned.mapInArrow(filled, kind).groupBy("chunk").applyInArrow(added, kind).toLocalIterator():
         model.counts.reshape(-1, _CHUNK)[row.chunk] = np.frombuffer(row.data, dtype=np.float32)
-    total = learned.agg(F.sum("c")).first()[0] or 0
-    chance = F.pmod(F.xxhash64("word", "group"), F.lit(2**20)) / 2**20
-    drawn = F.floor(F.col("c") * (TUNING_WORDS / max(total, TUNING_WORDS)) + chance).cast("int")
-    rows = learned.select("word", "group", drawn.alias("n")).where("n > 0").orderBy("word", "group").collect()
-    sample = [(bytes(r.word), r.group) for r in rows for _ in range(r.n)]
-    order = np.random.default_rng(0).permutation(len(sample))
-    model.learn([sample[i][0] for i in order], np.array([sample[i][1] for i in order], dtype=np.int64))
+    counts = words.sparkSession.sparkContext.broadcast(model.counts)
+
+    def total(method: str) -> np.ndarray:
+        weights, refined = model.weights, model.refined
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = getattr(ContextMixer(counts.value, weights, refined), method)(parts(batches)).reshape(-1)
+            at = np.flatnonzero(own)
+            yield pa.record_batch([pa.array(at), pa.array(own[at])], names=["at", "n"])
+
+        found = getattr(model, method)([])
+        for r in learned.mapInArrow(summed, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
+            found.reshape(-1)[r["at"]] = r.n
+        return found
+
+    model.tune(total)
+    counts.unpersist()
     return model
 
 

@@ -41,5 +41,27 @@ def test_scores_of_held_out_texts(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_groups_come_from_all_texts(spark):
+    """One made-up text of other letters forms a group, although its id comes last of many in the order of hashes."""
+    last = spark.range(2500).orderBy(F.xxhash64("id").desc()).first().id
+    text = F.when(F.col("id") == last, "zzzz yyyy").otherwise("aaaa bbbb")
+    groups = mixing_lm.form_groups(spark.range(2500).select(F.col("id").alias("doc_id"), text.alias("text")), F.lit(True))
+    assert (groups @ mixing_lm._letters(b"zzzz yyyy")).max() > 0.99
+
+
+def test_weights_come_from_all_words(spark):
+    """Spark sums over all made-up words what one process sums over them."""
+    rng = np.random.default_rng(1)
+    words = sorted({bytes(rng.choice(list(b"abcdefg"), rng.integers(1, 7)).astype(np.uint8)) for _ in range(3000)})
+    group, often = np.arange(len(words)) % 3, rng.integers(1, 60, len(words))
+    frame = spark.createDataFrame(list(zip(words, group.tolist(), often.tolist())), "word binary, group int, c bigint")
+    found = mixing_lm.fit(frame.repartition(3))
+    alone = mixing_lm.ContextMixer.empty()
+    alone.fill(words, group, often)
+    alone.tune(lambda method: getattr(alone, method)([(words, group, often)]))
+    assert np.allclose(found.weights, alone.weights, atol=1e-6)
+    assert np.allclose(found.refined, alone.refined, atol=0.01)
+
+
 def test_no_documents(no_documents):
     assert mixing_lm.score_documents(no_documents, F.lit(True)).count() == 0
