@@ -5,7 +5,8 @@ whole CSV text. Each file is split into CSV records by a small Arrow-batched hel
 standard library's CSV reader, which handles quoted commas, doubled quotes, line breaks
 inside quotes and CRLF endings); everything after that (binding columns by header name,
 null tokens, trimming, casing, typing and lineage) is built-in Spark expressions. A file is
-one row, so splitting it needs no shuffle; files are spread over tasks like any rows.
+one row, so splitting it needs no shuffle; files are spread over tasks like any rows. A task
+holds the split records of few files at a time, however many files it reads.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,9 +43,15 @@ LANDED_FILE_SCHEMA = T.StructType([
 
 
 _CLOSING = "end of file"
+#: Characters of CSV text after which split records are handed on. Split into Python strings, text takes many times its size.
+_SPLIT_AT_ONCE = 2**20
 
 
-def _csv_records_udf():
+def csv_splitter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that splits the CSV texts of batches ``file_path, body`` into ``file_path, found``, their records (lists of fields).
+
+    Blank lines are skipped. If a quote is still open at the end of a text, the record it is in comes out empty.
+    """
     # Built as a closure so that it is shipped to Python workers by value and does not
     # need this package installed on the executors.
     def split_records(body):
@@ -54,18 +62,19 @@ def _csv_records_udf():
         found = [rec for rec in csv.reader(io.StringIO(f"{body}\n{_CLOSING}", newline="")) if rec]
         return found[:-1] if found[-1] == [_CLOSING] else [*found[:-1], []]
 
-    def records(bodies: pd.Series) -> pd.Series:
-        return bodies.map(split_records)
-
-    return F.pandas_udf(records, T.ArrayType(T.ArrayType(T.StringType())))
+    def split(batches):
+        for batch in batches:
+            start, found, size = 0, [], 0
+            for at, body in enumerate(batch["body"], 1):
+                body = body.as_py()
+                found.append(split_records(body))
+                size += len(body or "")
+                if size >= _SPLIT_AT_ONCE or at == len(batch):
+                    yield pa.record_batch([batch["file_path"].slice(start, at - start), pa.array(found, pa.list_(pa.list_(pa.string())))],
+                                          names=["file_path", "found"])
+                    start, found, size = at, [], 0
 
-
-def csv_records(body: Column) -> Column:
-    """Split each CSV text into its records (lists of fields); blank lines are skipped.
-
-    If a quote is still open at the end of the text, the record it is in comes out empty.
-    """
-    return _csv_records_udf()(body)
+    return split
 
 
 def base_name(path: Column | str) -> Column:
@@ -91,8 +100,8 @@ def with_records(files: DataFrame) -> DataFrame:
 
     ``open_quote`` marks a file that ends inside a quoted field; such a file cannot be told apart into records reliably.
     """
-    recs = csv_records(F.col("body"))
-    return files.select(
+    recs = F.col("found")
+    return files.select("file_path", "body").mapInArrow(csv_splitter(), "file_path string, found array<array<string>>").select(
         "file_path", base_name("file_path").alias("source_file"),
         F.coalesce(F.try_element_at(recs, F.lit(1)), F.array().cast("array<string>")).alias("header"),
         F.coalesce(F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0))),

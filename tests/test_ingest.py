@@ -5,12 +5,14 @@ import datetime as dt
 import io
 import os
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans.ingest import NoLandedFiles, ingest_addresses, store_history
-from forecourt.sources.landing import header_check
+from forecourt.sources.landing import csv_splitter, header_check
 
 from seed import landed
 
@@ -170,6 +172,20 @@ def test_odd_exports(spark, warehouse):
     assert report["b/customer_address_20260103.csv"] == (0, 0, 0)
 
 
+def test_split_records_are_handed_on_file_by_file():
+    """Made-up exports in one batch: what their records take in memory does not grow with the number of files."""
+    body = "id,customer_id,address,city,province,created_at\n" + "1,2,a street,b,c,2026-01-01 10:00:00\n" * 5000
+    peaks = []
+    for files in (10, 80):
+        batch = pa.record_batch({"file_path": [f"{i}" for i in range(files)], "body": [body] * files})
+        tracemalloc.start()
+        sizes = [(len(part), len(part["found"][0])) for part in csv_splitter()(iter([batch]))]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sum(n for n, _ in sizes) == files and {rows for _, rows in sizes} == {5001}
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_one_day(spark, warehouse):
     files = landed(spark, ODD_EXPORTS)
     day = ingest_addresses(warehouse, files, now=NOW, day=dt.date(2026, 1, 1))
