@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans.ingest import NoLandedFiles, ingest_addresses, store_history
+from forecourt.sources import landing
 from forecourt.sources.landing import csv_splitter, header_check
 
 from seed import landed
@@ -186,6 +187,12 @@ def test_split_records_are_handed_on_file_by_file():
     assert peaks[1] < 1.5 * peaks[0]
 
 
+def test_header_check_hands_on_each_file_alone(spark, monkeypatch):
+    monkeypatch.setattr(landing, "_SPLIT_AT_ONCE", 1)
+    files = landed(spark, ODD_EXPORTS).coalesce(1)
+    assert [(r.file_path, r.missing_columns) for r in header_check(files).collect()] == [("b/customer_address_20260102.csv", ["province"])]
+
+
 def test_one_day(spark, warehouse):
     files = landed(spark, ODD_EXPORTS)
     day = ingest_addresses(warehouse, files, now=NOW, day=dt.date(2026, 1, 1))
