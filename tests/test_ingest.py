@@ -193,6 +193,13 @@ def test_header_check_hands_on_each_file_alone(spark, monkeypatch):
     assert [(r.file_path, r.missing_columns) for r in header_check(files).collect()] == [("b/customer_address_20260102.csv", ["province"])]
 
 
+def test_backfill_hands_on_each_file_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "_SPLIT_AT_ONCE", 1)
+    result = ingest_addresses(warehouse, landed(spark, ODD_EXPORTS).coalesce(1), now=NOW)
+    expected, _ = py_backfill(py_parse(ODD_EXPORTS)[0], [])
+    assert sorted(map(spark_tuple, result.appended.collect()), key=repr) == sorted(map(as_tuple, expected), key=repr)
+
+
 def test_one_day(spark, warehouse):
     files = landed(spark, ODD_EXPORTS)
     day = ingest_addresses(warehouse, files, now=NOW, day=dt.date(2026, 1, 1))
