@@ -6,7 +6,7 @@ standard library's CSV reader, which handles quoted commas, doubled quotes, line
 inside quotes and CRLF endings); everything after that (binding columns by header name,
 null tokens, trimming, casing, typing and lineage) is built-in Spark expressions. A file is
 one row, so splitting it needs no shuffle; files are spread over tasks like any rows. A task
-holds the split records of few files at a time, however many files it reads.
+holds one file's records at a time, and only some of them as Python strings.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import itertools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -43,36 +44,40 @@ LANDED_FILE_SCHEMA = T.StructType([
 
 
 _CLOSING = "end of file"
-#: Characters of CSV text after which split records are handed on. Split into Python strings, text takes many times its size.
-_SPLIT_AT_ONCE = 2**20
+#: Records that a task holds as Python strings at once. As such they take many times the size of their text, in Arrow arrays little more than it.
+_SPLIT_AT_ONCE = 5000
 
 
 def csv_splitter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function that splits the CSV texts of batches ``file_path, body`` into ``file_path, found``, their records (lists of fields).
 
-    Blank lines are skipped. If a quote is still open at the end of a text, the record it is in comes out empty.
+    Each file is handed on alone. Blank lines are skipped. If a quote is still open at the end of a text, the record it is in comes out empty.
     """
     # Built as a closure so that it is shipped to Python workers by value and does not
     # need this package installed on the executors.
+    record = pa.list_(pa.string())
+
     def split_records(body):
-        if body is None:
-            return None
         # An open quote takes everything up to the end of the file, the closing line added here included.
         csv.field_size_limit(2**31 - 1)
-        found = [rec for rec in csv.reader(io.StringIO(f"{body}\n{_CLOSING}", newline="")) if rec]
-        return found[:-1] if found[-1] == [_CLOSING] else [*found[:-1], []]
+        lines = io.TextIOWrapper(io.BytesIO(body.as_buffer()), "utf-8", newline="")
+        records = filter(None, csv.reader(itertools.chain(lines, ["\n", _CLOSING])))
+        parts = []
+        while some := list(itertools.islice(records, _SPLIT_AT_ONCE)):
+            last = some.pop()
+            parts += [pa.array(some, record), pa.array([last], record)]
+        parts[-1] = pa.array([] if last == [_CLOSING] else [[]], record)
+        return pa.concat_arrays(parts)
 
     def split(batches):
         for batch in batches:
-            start, found, size = 0, [], 0
-            for at, body in enumerate(batch["body"], 1):
-                body = body.as_py()
-                found.append(split_records(body))
-                size += len(body or "")
-                if size >= _SPLIT_AT_ONCE or at == len(batch):
-                    yield pa.record_batch([batch["file_path"].slice(start, at - start), pa.array(found, pa.list_(pa.list_(pa.string())))],
-                                          names=["file_path", "found"])
-                    start, found, size = at, [], 0
+            for at, body in enumerate(batch["body"]):
+                if body.is_valid:
+                    records = split_records(body)
+                    found = pa.ListArray.from_arrays([0, len(records)], records)
+                else:
+                    found = pa.nulls(1, pa.list_(record))
+                yield pa.record_batch([batch["file_path"].slice(at, 1), found], names=["file_path", "found"])
 
     return split
 

@@ -187,6 +187,18 @@ def test_split_records_are_handed_on_file_by_file():
     assert peaks[1] < 1.5 * peaks[0]
 
 
+def test_records_of_a_large_file_are_not_all_held_as_python_strings():
+    """A made-up export of 200,000 rows: splitting it takes little more memory in Python than its text."""
+    body = "id,customer_id,address,city,province,created_at\n" + "1,2,a street,b,c,2026-01-01 10:00:00\n" * 200_000
+    batch = pa.record_batch({"file_path": ["a"], "body": [body]})
+    tracemalloc.start()
+    sizes = [len(part["found"][0]) for part in csv_splitter()(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [200_001]
+    assert peak < 3 * len(body)
+
+
 def test_header_check_hands_on_each_file_alone(spark, monkeypatch):
     monkeypatch.setattr(landing, "_SPLIT_AT_ONCE", 1)
     files = landed(spark, ODD_EXPORTS).coalesce(1)
