@@ -212,6 +212,15 @@ def test_backfill_hands_on_each_file_alone(spark, warehouse, monkeypatch):
     assert sorted(map(spark_tuple, result.appended.collect()), key=repr) == sorted(map(as_tuple, expected), key=repr)
 
 
+def test_backfill_of_large_files(spark, warehouse):
+    """Made-up exports split in several parts: one loads whole, the other ends inside a quote and loads nothing."""
+    body = "id,customer_id,address,city,province,created_at\n" + "".join(f'{i},2,"a\nstreet",b,c,\n' for i in range(12_000))
+    files = landed(spark, [("a/customer_address_20260101.csv", body), ("a/customer_address_20260102.csv", body + '7,2,"a')])
+    result = ingest_addresses(warehouse, files, now=NOW)
+    assert sorted(r.id for r in result.appended.collect()) == list(range(12_000))
+    assert [(r.file_path, r.open_quote) for r in result.rejected.collect()] == [("a/customer_address_20260102.csv", True)]
+
+
 def test_one_day(spark, warehouse):
     files = landed(spark, ODD_EXPORTS)
     day = ingest_addresses(warehouse, files, now=NOW, day=dt.date(2026, 1, 1))
